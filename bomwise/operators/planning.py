@@ -82,8 +82,8 @@ def plan_shortage(orders: DataFrame, products: DataFrame, as_inventory: DataFram
     all_products = S.normalize_products(products)
     prods = S.normalize_products(products, customers)
     norm_bom = S.normalize_bom(bom)
-    snapshot = S.latest_snapshot(inventory)
-    sites = S.snapshot_sites(snapshot)
+    latest, sites = S.latest_date_and_sites(inventory)
+    snapshot = S.latest_snapshot(inventory, latest)
     as_totals = S.as_stock_totals(as_inventory)
     demand = S.open_demand(scope, prods)
     allocated = S.allocate_fifo(demand, as_totals)

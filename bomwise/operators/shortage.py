@@ -71,6 +71,19 @@ def latest_snapshot_date(inventory: DataFrame):
     return inventory.agg(F.max("snapshot_date")).first()[0]
 
 
+def latest_date_and_sites(inventory: DataFrame):
+    """The latest snapshot date and its sorted normalised sites, in one small job.
+
+    Only the distinct (date, site) pairs reach the driver: their number is
+    bounded by snapshot dates x plant sites, not by the stock rows.
+    """
+    pairs = inventory.select("snapshot_date", norm_key("plant_site").alias("site")).distinct().collect()
+    if not pairs:
+        return None, []
+    latest = max(p[0] for p in pairs)
+    return latest, sorted({p[1] for p in pairs if p[0] == latest and p[1] is not None})
+
+
 def latest_snapshot(inventory: DataFrame, snapshot_date=None) -> DataFrame:
     """Stock on the latest snapshot date, keys normalised and summed per (pkid, plant_site).
 
