@@ -88,7 +88,7 @@ def plan_shortage(orders: DataFrame, products: DataFrame, as_inventory: DataFram
     demand = S.open_demand(scope, prods)
     allocated = S.allocate_fifo(demand, as_totals)
     component_demand, urgent = S.component_demand_and_urgency(allocated, norm_bom)
-    shortage = S.net_shortage(component_demand, urgent, snapshot)
+    shortage = S.net_shortage(component_demand, snapshot)
     return ShortageRun(scope=scope, products=prods, demand=demand, allocated=allocated, bom=norm_bom,
                        snapshot=snapshot, sites=sites, component_demand=component_demand, urgent=urgent,
                        shortage=shortage, locations=S.as_location_columns(as_inventory), as_totals=as_totals,

@@ -153,17 +153,20 @@ def running_total_before(df: DataFrame, group: Sequence[str], block: str, order:
     """``out`` = sum of ``value`` over the rows before this one in its group.
 
     Rows are ordered by ``block`` and then ``order``. The sum is built in two
-    levels: block totals with a running sum over blocks (one row per block),
-    plus a running sum inside each block. A hot group is therefore spread over
-    as many tasks as it has blocks instead of landing in one.
+    levels: a running sum inside each (group, block), and a running sum of
+    the block totals over the blocks of the group (one row per block). A hot
+    group is therefore spread over as many tasks as it has blocks instead of
+    landing in one. Catalyst prunes the block-total branch to the group, block
+    and value columns and aggregates it map-side, so only one row per
+    (group, block) and task is shuffled for it; the full rows move once.
     """
     group = list(group)
-    totals = df.groupBy(*group, block).agg(F.sum(value).alias("_block_total"))
+    prior_rows = Window.partitionBy(*group, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = df.withColumn("_before_row", F.coalesce(F.sum(value).over(prior_rows), F.lit(0)))
+    totals = inside.groupBy(*group, block).agg(F.sum(value).alias("_block_total"))
     prior_blocks = Window.partitionBy(*group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, block,
                             F.coalesce(F.sum("_block_total").over(prior_blocks), F.lit(0)).alias("_before_block"))
-    prior_rows = Window.partitionBy(*group, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = df.withColumn("_before_row", F.coalesce(F.sum(value).over(prior_rows), F.lit(0)))
     return (inside.join(offsets, [*group, block], "inner")
             .withColumn(out, (F.col("_before_block") + F.col("_before_row")).cast("bigint"))
             .drop("_before_block", "_before_row"))
@@ -213,21 +216,25 @@ def _net_per_product(allocated: DataFrame) -> DataFrame:
 
 
 def component_demand_and_urgency(allocated: DataFrame, bom: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Required quantity per (component, site) and urgency per component.
+    """Required quantity per (component, site) with the component's urgency, and urgency per component.
 
     Equal to aggregating :func:`explode_bom` (``sum(net_i) * q = sum(net_i * q)``
-    exactly in decimals), but joins one row per product instead of one per order.
+    exactly in decimals), but joins one row per product instead of one per
+    order. Demand and urgency come from the same aggregation, so the orders
+    are allocated once.
     """
     per_product = _net_per_product(allocated)
     lines = per_product.join(bom, F.col("pn") == F.col("parent_pn"), "inner")
-    demand = (lines.groupBy(F.col("child_pkid").alias("pkid"), "plant_site")
-              .agg(F.sum((F.col("net_qty") * F.col("bom_qty")).cast(DEC38)).cast(DEC38).alias("required_qty")))
-    urgent = (lines.groupBy(F.col("child_pkid").alias("pkid"))
-              .agg(F.bool_or("has_urgent").alias("is_urgent")))
+    per_site = (lines.groupBy(F.col("child_pkid").alias("pkid"), "plant_site")
+                .agg(F.sum((F.col("net_qty") * F.col("bom_qty")).cast(DEC38)).cast(DEC38).alias("required_qty"),
+                     F.bool_or("has_urgent").alias("_site_urgent")))
+    demand = (per_site.withColumn("is_urgent", F.bool_or("_site_urgent").over(Window.partitionBy("pkid")))
+              .drop("_site_urgent"))
+    urgent = demand.groupBy("pkid").agg(F.bool_or("is_urgent").alias("is_urgent"))
     return demand, urgent
 
 
-def net_shortage(demand: DataFrame, urgent: DataFrame, snapshot: DataFrame) -> DataFrame:
+def net_shortage(demand: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Demand against stock at the same site; ``shortage_qty = max(required - stock, 0)``."""
     stock = snapshot.select("pkid", "plant_site", F.col("pkid_qty").alias("stock_qty"))
     shortage = F.greatest(F.col("required_qty") - F.col("stock_qty"), _zero_dec()).cast(DEC38)
@@ -235,8 +242,6 @@ def net_shortage(demand: DataFrame, urgent: DataFrame, snapshot: DataFrame) -> D
             .withColumn("stock_qty", F.coalesce("stock_qty", F.lit(0)).cast("bigint"))
             .withColumn("shortage_qty", shortage)
             .withColumn("is_short", F.col("shortage_qty") > 0)
-            .join(urgent, "pkid", "left")
-            .withColumn("is_urgent", F.coalesce("is_urgent", F.lit(False)))
             .select("pkid", "plant_site", "required_qty", "stock_qty", "shortage_qty", "is_short", "is_urgent"))
 
 
