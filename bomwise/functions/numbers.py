@@ -45,12 +45,26 @@ def is_whole(c: Column | str) -> Column:
     return d.isNotNull() & (d == F.floor(d))
 
 
-def parse_whole(c: Column | str) -> Column:
-    """The whole number in the text as bigint, NULL when the text is not whole."""
-    d = _numeric_text(c).try_cast("decimal(38,10)")
+def parse_decimal(c: Column | str) -> Column:
+    """The number in the text as decimal(38,10), NULL when it is not a number."""
+    return _numeric_text(c).try_cast("decimal(38,10)")
+
+
+def whole_of(d: Column | str) -> Column:
+    """A parsed decimal as bigint when it is whole, else NULL."""
+    d = _col(d)
     return F.when(d.isNotNull() & (d == F.floor(d)), d.try_cast("bigint"))
 
 
+def parse_whole(c: Column | str) -> Column:
+    """The whole number in the text as bigint, NULL when the text is not whole.
+
+    Jobs that read a cell several times first add :func:`parse_decimal` as a
+    column and apply :func:`whole_of` to it, so the text is parsed once.
+    """
+    return whole_of(parse_decimal(c))
+
+
 def strict_date(c: Column | str) -> Column:
     """A real calendar date written exactly as yyyy-mm-dd; NULL otherwise."""
     s = strip_ws(c)

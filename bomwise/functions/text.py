@@ -1,8 +1,10 @@
 """Text helpers for keys typed by hand.
 
 Keys arrive with any kind of outer white space (space, tab, no-break space,
-U+3000) and in mixed case. Spark's ``trim`` only removes spaces, so the helpers
-use a Unicode-aware regular expression that stays inside whole-stage codegen.
+U+3000) and in mixed case. Plain ``trim`` only removes spaces, so the helpers
+trim the whole set of Unicode white space characters (``trim`` with a
+character set: no regular expression per row, and it stays inside
+whole-stage codegen).
 """
 
 from __future__ import annotations
@@ -10,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space,
+# ideographic space.
+WHITE_SPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 _ANY_WS = r"(?U)\s+"
 
 
@@ -20,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove white space of any kind at both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def norm_key(c: Column | str) -> Column:

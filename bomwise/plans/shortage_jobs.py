@@ -153,11 +153,19 @@ def r2_labels(sites: Sequence[str]) -> dict[str, str]:
 
 
 def write_reports(run: ShortageRun, out_dir: str) -> dict[str, str]:
-    """Write the short components and R1, R2, R3 of one run as Parquet tables under ``out_dir``."""
-    paths = {}
-    for name, df in (("component_site_shortage", run.shortage), ("r1_product_shortage", run.r1()),
-                     ("r2_component_shortage", run.r2()), ("r3_producible", run.r3())):
-        paths[name] = write_table(df, f"{out_dir}/{name}")
+    """Write the component shortage, then R1, R2 and R3 of one run under ``out_dir``.
+
+    The component shortage is written first and read back for R1 and R2, so
+    the reports share one computation of the demand and cut their lineage
+    there.
+    """
+    spark = run.allocated.sparkSession
+    paths = {"component_site_shortage": write_table(run.shortage, f"{out_dir}/component_site_shortage")}
+    written = spark.read.parquet(paths["component_site_shortage"])
+    run.shortage, run.component_demand = written, written
+    for name, build in (("r1_product_shortage", run.r1), ("r2_component_shortage", run.r2),
+                        ("r3_producible", run.r3)):
+        paths[name] = write_table(build(), f"{out_dir}/{name}")
     return paths
 
 
@@ -167,8 +175,9 @@ def run_shortage_analysis(orders: DataFrame, products: DataFrame, as_inventory:
                           customers: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, str]]:
     """Run the planning analysis, write its reports, return the short (pkid, site) rows.
 
-    The allocation is kept (memory, spilling to disk) while the four outputs
-    are written, so the order table is scanned and allocated once per run.
+    The allocation is kept (memory, spilling to disk) while the outputs are
+    written, so the order table is scanned and allocated once per run; if an
+    executor is lost its blocks are recomputed from the lineage.
     """
     run = plan_shortage(orders, products, as_inventory, bom, inventory, substitutes,
                         statuses=statuses, customers=customers)
