@@ -97,3 +97,56 @@ def insert_orders(orders: DataFrame, rows: DataFrame, products: DataFrame) -> tu
         F.lit(None).cast("date").alias("completion_date"))
     return orders.unionByName(good), checked.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "order_key", "reason")
+
+
+def apply_updates(table: DataFrame, changes: DataFrame, keys: list[str], cols: list[str],
+                  order: str = "change_no") -> DataFrame:
+    """Overwrite ``cols`` of rows whose normalised ``keys`` match a change; unknown keys change nothing.
+
+    Used for BOM quantities (keys parent_pn, child_pkid) and substitute fields
+    (key sub_id). For a key changed several times the change with the
+    greatest ``order`` wins; a change leaves a column alone when it holds
+    NULL for it.
+    """
+    def k(df: DataFrame, c: str):
+        return norm_key(c) if dict(df.dtypes)[c] == "string" else F.col(c)
+
+    last = (changes.select(*[k(changes, c).alias(f"_k{i}") for i, c in enumerate(keys)], order, *cols)
+            .groupBy(*[f"_k{i}" for i in range(len(keys))])
+            .agg(F.max_by(F.struct(*cols), order).alias("_c")))
+    probe = table.select("*", *[k(table, c).alias(f"_k{i}") for i, c in enumerate(keys)])
+    joined = probe.join(last, [f"_k{i}" for i in range(len(keys))], "left")
+    new = {c: F.coalesce(F.col("_c")[c].cast(dict(table.dtypes)[c]), F.col(c)) for c in cols}
+    return joined.withColumns(new).select(*table.columns)
+
+
+def apply_deletes(table: DataFrame, keys_df: DataFrame, keys: list[str],
+                  refuse_if: DataFrame | None = None, refuse_keys: list[str] | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Delete rows whose normalised key is in ``keys_df``; nothing cascades.
+
+    ``refuse_if`` lists rows elsewhere that still reference a key (orders of a
+    product): such keys are refused and stay. Returns the new table and the
+    requested keys with outcome ``deleted``, ``refused`` or ``not found``.
+    """
+    def norm(df: DataFrame, cols: list[str]) -> DataFrame:
+        return df.select(*[(norm_key(c) if dict(df.dtypes)[c] == "string" else F.col(c)).alias(f"_k{i}")
+                           for i, c in enumerate(cols)])
+
+    kcols = [f"_k{i}" for i in range(len(keys))]
+    wanted = norm(keys_df, keys).distinct()
+    present = norm(table, keys).distinct().withColumn("_present", F.lit(True))
+    outcome = wanted.join(present, kcols, "left")
+    if refuse_if is not None:
+        refs = norm(refuse_if, refuse_keys or keys).distinct().withColumn("_refs", F.lit(True))
+        outcome = outcome.join(refs, kcols, "left")
+    else:
+        outcome = outcome.withColumn("_refs", F.lit(None).cast("boolean"))
+    outcome = outcome.withColumn("outcome", F.when(F.col("_present").isNull(), F.lit("not found"))
+                                 .when(F.col("_refs"), F.lit("refused")).otherwise(F.lit("deleted")))
+    gone = outcome.filter(F.col("outcome") == "deleted").select(*kcols)
+    probe = table.select("*", *[(norm_key(c) if dict(table.dtypes)[c] == "string" else F.col(c)).alias(f"_k{i}")
+                                for i, c in enumerate(keys)])
+    new = probe.join(gone, kcols, "left_anti").select(*table.columns)
+    report = outcome.select(*[F.col(f"_k{i}").alias(c) for i, c in enumerate(keys)], "outcome")
+    return new, report
