@@ -103,11 +103,6 @@ def latest_snapshot(inventory: DataFrame, snapshot_date=None) -> DataFrame:
                  F.sum("pkid_qty").cast("bigint").alias("pkid_qty")))
 
 
-def snapshot_sites(snapshot: DataFrame) -> list[str]:
-    """Sorted distinct sites of a snapshot: the pivot labels of R2 (a small list)."""
-    return [r[0] for r in snapshot.select("plant_site").distinct().orderBy("plant_site").collect()]
-
-
 def as_location_sums(as_inventory: DataFrame) -> DataFrame:
     """Finished stock per normalised pn and location label."""
     return (as_inventory.select(norm_key("pn").alias("pn"), "location", "qty")

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bomwise.operators import shortage as S
 from bomwise.operators.planning import ShortageRun, plan_shortage

@@ -19,7 +19,7 @@ from bomwise.operators import orders as O
 from bomwise.operators import stock as ST
 from bomwise.operators.changes import update_products
 from bomwise.operators.search import preview
-from bomwise.operators.validate import error_report, missing_columns
+from bomwise.operators.validate import error_report
 from bomwise.plans import settings
 from bomwise.plans.shortage_jobs import run_shortage_analysis
 from bomwise.schemas import STORED
@@ -156,9 +156,7 @@ def upload_preview(spark: SparkSession, tables_dir: str, n: int = settings.PREVI
 
 def required_value_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BOM file lines with a missing required value and which columns are missing."""
-    lines = read_upload(spark, tables_dir, "bom_upload")
-    return (lines.withColumn("missing", missing_columns(["parent_pn", "child_pkid", "bom_qty"]))
-            .filter(F.col("missing").isNotNull()).select("file_name", "line_no", "missing"))
+    return L.required_value_report(read_upload(spark, tables_dir, "bom_upload"), ["parent_pn", "child_pkid", "bom_qty"])
 
 
 def repeated_header_drop(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -191,3 +191,20 @@ def test_apply_deletes_refuses_products_with_orders(spark, table):
     new, report = apply_deletes(products, keys, ["pn"], orders, ["pn"])
     assert [r.pn for r in new.collect()] == ["P1"]
     assert {r.pn: r.outcome for r in report.collect()} == {"P1": "refused", "P2": "deleted", "P3": "not found"}
+
+
+def test_global_rank_is_dense_and_follows_the_order(spark):
+    from bomwise.functions import with_global_rank
+    # Many small partitions and tied first keys; the second key breaks ties.
+    df = spark.range(0, 2000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b")).repartition(13)
+    ranked = with_global_rank(df, [F.col("a").desc(), F.col("b")], "rank").collect()
+    got = sorted(ranked, key=lambda r: r.rank)
+    assert [r.rank for r in got] == list(range(1, 2001))
+    assert [(r.a, r.b) for r in got] == sorted(((r.a, r.b) for r in ranked), key=lambda t: (-t[0], t[1]))
+
+
+def test_preview_keeps_first_lines_per_file_with_totals(spark):
+    from bomwise.operators.search import preview
+    lines = spark.createDataFrame([("f1", i) for i in range(1, 26)] + [("f2", 7)], "file_name string, line_no bigint")
+    got = sorted((r.file_name, r.line_no, r.total_lines) for r in preview(lines, 10).collect())
+    assert got == [("f1", i, 25) for i in range(1, 11)] + [("f2", 7, 1)]
