@@ -136,3 +136,32 @@ def patch_purchase_orders(po: DataFrame, edits: DataFrame, now: dt.datetime) ->
                          cell("eta", "date"), cell("status"), cell("remarks"),
                          F.when(m.isNotNull(), F.lit(now).cast("timestamp_ntz")).otherwise(F.col("updated_at"))
                          .alias("updated_at"), "updated_by")
+
+
+def purchase_coverage(short: DataFrame, po: DataFrame, as_of: dt.date, days: int = 3) -> DataFrame:
+    """How much of each short component's shortage its open purchase orders cover.
+
+    ``short`` holds (pkid, total_shortage). Open purchase orders are those not
+    Arrived or Obsoleted, with a positive quantity, keyed by normalised pkid;
+    they are summed per component before the join (one row per component
+    reaches it). ``covered_qty = min(open_qty, shortage)``; ``uncovered_qty``
+    is the rest; ``first_eta`` is the earliest expected arrival and
+    ``delayed_qty`` the open quantity already overdue. Purchase orders never
+    change the shortage itself.
+    """
+    open_po = (po.filter(~F.coalesce(F.col("status").isin(*PO_DONE), F.lit(False)) & (F.col("order_qty") > 0))
+               .select(norm_key("pkid").alias("pkid"), "order_qty", "eta")
+               .groupBy("pkid")
+               .agg(F.sum("order_qty").cast("bigint").alias("open_qty"),
+                    F.count(F.lit(1)).cast("bigint").alias("open_orders"),
+                    F.min("eta").alias("first_eta"),
+                    F.coalesce(F.sum(F.when(F.col("eta") < F.lit(as_of).cast("date"), F.col("order_qty"))),
+                               F.lit(0)).cast("bigint").alias("delayed_qty")))
+    joined = short.select("pkid", "total_shortage").join(open_po, "pkid", "left")
+    open_qty = F.coalesce(F.col("open_qty"), F.lit(0)).cast("decimal(38,6)")
+    covered = F.least(open_qty, F.col("total_shortage")).cast("decimal(38,6)")
+    return joined.select("pkid", "total_shortage", F.coalesce("open_qty", F.lit(0)).cast("bigint").alias("open_qty"),
+                         F.coalesce("open_orders", F.lit(0)).cast("bigint").alias("open_orders"),
+                         covered.alias("covered_qty"),
+                         (F.col("total_shortage") - covered).cast("decimal(38,6)").alias("uncovered_qty"),
+                         "first_eta", F.coalesce("delayed_qty", F.lit(0)).cast("bigint").alias("delayed_qty"))

@@ -94,6 +94,12 @@ def short_component_purchases(spark: SparkSession, tables_dir: str, as_of: dt.da
     return alerts.join(short, "pkid").select("pkid", "po_id", "order_qty", "eta", "alert", "total_shortage")
 
 
+def purchase_coverage(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE) -> DataFrame:
+    """Per short component of R2: open purchase quantity, the part of the shortage it covers, first ETA."""
+    short = component_shortage_report(spark, tables_dir).select("pkid", "total_shortage")
+    return P.purchase_coverage(short, _t(spark, tables_dir, "purchase_order"), as_of)
+
+
 def orphan_reference_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """References to products that do not exist, per table, with row counts."""
     return A.orphan_references(_t(spark, tables_dir, "product_master"), {

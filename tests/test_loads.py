@@ -208,3 +208,18 @@ def test_preview_keeps_first_lines_per_file_with_totals(spark):
     lines = spark.createDataFrame([("f1", i) for i in range(1, 26)] + [("f2", 7)], "file_name string, line_no bigint")
     got = sorted((r.file_name, r.line_no, r.total_lines) for r in preview(lines, 10).collect())
     assert got == [("f1", i, 25) for i in range(1, 11)] + [("f2", 7, 1)]
+
+
+def test_purchase_coverage_splits_shortage_into_covered_and_uncovered(spark, table):
+    short = spark.createDataFrame([("M1", Decimal("100")), ("M2", Decimal("5")), ("M3", Decimal("7"))],
+                                  "pkid string, total_shortage decimal(38,6)")
+
+    def po(i, pkid, qty, eta, status="PO Issued"):
+        return (i, None, pkid, None, None, qty, eta, status, None, None, None)
+    pos = table("purchase_order", [po(1, "m1 ", 30, D(2024, 12, 10)), po(2, "M1", 20, D(2024, 12, 20)),
+                                   po(3, "M1", 500, None, "Arrived"), po(4, "M2", 9, None), po(5, "M2", -3, None)])
+    got = {r.pkid: (r.open_qty, r.open_orders, r.covered_qty, r.uncovered_qty, r.first_eta, r.delayed_qty)
+           for r in P.purchase_coverage(short, pos, AS_OF).collect()}
+    assert got == {"M1": (50, 2, Decimal("50"), Decimal("50"), D(2024, 12, 10), 30),
+                   "M2": (9, 1, Decimal("5"), Decimal("0"), None, 0),
+                   "M3": (0, 0, Decimal("0"), Decimal("7"), None, 0)}
