@@ -1,54 +1,101 @@
 """One shortage run over a consistent set of input tables.
 
-:func:`plan_shortage` wires the shortage operators together once, so that
-R1, R2, R3 and the component shortage of one run share their intermediates
-(the allocation, the component demand and the latest snapshot). Everything
-stays lazy; only the latest snapshot date and its site labels reach the driver.
+:class:`ShortageRun` wires the shortage operators together once, so that
+R1, R2, R3 and the component shortage of one run share their intermediates.
+The orders are allocated once: the allocation is summed to the R1 grain
+(one row per product line, far fewer than orders) and that summary is
+reliably checkpointed; component demand, urgency, the short components of
+R1 and everything in R2 are derived from it. Only the latest snapshot date
+and its site labels reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from bomwise.operators import shortage as S
+from bomwise.session import checkpoint_dir
 
 DEFAULT_STATUSES = ("OPEN", "URGENT")
 
 
-@dataclass
 class ShortageRun:
     """The lazy intermediates and reports of one shortage run."""
 
-    scope: DataFrame
-    products: DataFrame
-    demand: DataFrame
-    allocated: DataFrame
-    bom: DataFrame
-    snapshot: DataFrame
-    sites: list[str]
-    component_demand: DataFrame
-    urgent: DataFrame
-    shortage: DataFrame
-    locations: DataFrame
-    as_totals: DataFrame
-    substitutes_raw: DataFrame | None = None
-    all_products: DataFrame | None = None
-    _cache: dict = field(default_factory=dict)
+    def __init__(self, orders: DataFrame, products: DataFrame, as_inventory: DataFrame, bom: DataFrame,
+                 inventory: DataFrame, substitutes: DataFrame | None = None,
+                 statuses: Sequence[str] | None = DEFAULT_STATUSES, customers: Sequence[str] | None = None):
+        self.inventory = inventory
+        self.as_inventory = as_inventory
+        self.substitutes_raw = substitutes
+        self.scope = S.select_scope(orders, statuses)
+        self.all_products = S.normalize_products(products)
+        self.products = S.normalize_products(products, customers)
+        self.bom = S.normalize_bom(bom)
+        self.as_totals = S.as_stock_totals(as_inventory)
+        self.demand = S.open_demand(self.scope, self.products)
+        self.allocated = S.allocate_fifo(self.demand, self.as_totals)
+
+    @cached_property
+    def _latest(self):
+        return S.latest_date_and_sites(self.inventory)
+
+    @property
+    def sites(self) -> list[str]:
+        return self._latest[1]
+
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        return S.latest_snapshot(self.inventory, self._latest[0])
+
+    @cached_property
+    def locations(self) -> DataFrame:
+        return S.as_location_columns(self.as_inventory)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """The allocation summed per product line, computed once and checkpointed."""
+        checkpoint_dir(self.allocated.sparkSession)
+        return S.order_summary(self.allocated).checkpoint(eager=True)
+
+    @cached_property
+    def _demand_and_urgency(self) -> tuple[DataFrame, DataFrame]:
+        return S.component_demand_and_urgency(self.summary, self.bom)
+
+    @property
+    def component_demand(self) -> DataFrame:
+        return self._cache.get("component_demand", self._demand_and_urgency[0])
+
+    @property
+    def urgent(self) -> DataFrame:
+        return self._demand_and_urgency[1]
+
+    @property
+    def shortage(self) -> DataFrame:
+        if "shortage" not in self._cache:
+            self._cache["shortage"] = S.net_shortage(self.component_demand, self.snapshot)
+        return self._cache["shortage"]
+
+    @cached_property
+    def _cache(self) -> dict:
+        return {}
+
+    def use_written_shortage(self, written: DataFrame) -> None:
+        """Build the reports from a written copy of the component shortage (lineage cut there)."""
+        self._cache["shortage"] = written
+        self._cache["component_demand"] = written
 
     def exploded(self) -> DataFrame:
         return S.explode_bom(self.allocated, self.bom)
 
-    def summary(self) -> DataFrame:
-        return S.order_summary(self.allocated)
-
     def short_components(self) -> DataFrame:
-        return S.short_components(self.allocated, self.bom, self.shortage)
+        return S.short_components(self.summary, self.bom, self.shortage)
 
     def r1(self) -> DataFrame:
-        return S.product_shortage_report(self.summary(), self.short_components(), self.locations)
+        return S.product_shortage_report(self.summary, self.short_components(), self.locations)
 
     def demand_matrix(self) -> DataFrame:
         return S.site_demand_matrix(self.component_demand, self.sites)
@@ -69,8 +116,7 @@ class ShortageRun:
                                            self.substitute_availability(), self.sites)
 
     def r3(self) -> DataFrame:
-        products = self.all_products if self.all_products is not None else self.products
-        return S.producible_report(products, self.bom, self.snapshot)
+        return S.producible_report(self.all_products, self.bom, self.snapshot)
 
 
 def plan_shortage(orders: DataFrame, products: DataFrame, as_inventory: DataFrame, bom: DataFrame,
@@ -78,18 +124,4 @@ def plan_shortage(orders: DataFrame, products: DataFrame, as_inventory: DataFram
                   statuses: Sequence[str] | None = DEFAULT_STATUSES,
                   customers: Sequence[str] | None = None) -> ShortageRun:
     """Plan a shortage run. ``None`` for statuses or customers means all; ``[]`` means none."""
-    scope = S.select_scope(orders, statuses)
-    all_products = S.normalize_products(products)
-    prods = S.normalize_products(products, customers)
-    norm_bom = S.normalize_bom(bom)
-    latest, sites = S.latest_date_and_sites(inventory)
-    snapshot = S.latest_snapshot(inventory, latest)
-    as_totals = S.as_stock_totals(as_inventory)
-    demand = S.open_demand(scope, prods)
-    allocated = S.allocate_fifo(demand, as_totals)
-    component_demand, urgent = S.component_demand_and_urgency(allocated, norm_bom)
-    shortage = S.net_shortage(component_demand, snapshot)
-    return ShortageRun(scope=scope, products=prods, demand=demand, allocated=allocated, bom=norm_bom,
-                       snapshot=snapshot, sites=sites, component_demand=component_demand, urgent=urgent,
-                       shortage=shortage, locations=S.as_location_columns(as_inventory), as_totals=as_totals,
-                       substitutes_raw=substitutes, all_products=all_products)
+    return ShortageRun(orders, products, as_inventory, bom, inventory, substitutes, statuses, customers)

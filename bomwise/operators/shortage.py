@@ -217,23 +217,27 @@ def explode_bom(allocated: DataFrame, bom: DataFrame) -> DataFrame:
                     (F.col("net_qty") * F.col("bom_qty")).cast(DEC38).alias("required_qty")))
 
 
-def _net_per_product(allocated: DataFrame) -> DataFrame:
-    """Net quantity and urgency per (pn, plant_site): the linear summary of the fan-out."""
-    return (allocated.filter(F.col("net_qty") > 0)
+def _net_per_product(summary: DataFrame) -> DataFrame:
+    """Net quantity and urgency per (pn, plant_site): the linear summary of the fan-out.
+
+    Built from the R1-grain order summary: the flag is part of its grain, so
+    a summary line with flag ``Y`` and a positive net holds an urgent order
+    still to build, and vice versa.
+    """
+    return (summary.filter(F.col("total_net_qty") > 0)
             .groupBy("pn", "plant_site")
-            .agg(F.sum("net_qty").cast("bigint").alias("net_qty"),
+            .agg(F.sum("total_net_qty").cast("bigint").alias("net_qty"),
                  F.bool_or(F.col("urgent_flag") == "Y").alias("has_urgent")))
 
 
-def component_demand_and_urgency(allocated: DataFrame, bom: DataFrame) -> tuple[DataFrame, DataFrame]:
+def component_demand_and_urgency(summary: DataFrame, bom: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Required quantity per (component, site) with the component's urgency, and urgency per component.
 
     Equal to aggregating :func:`explode_bom` (``sum(net_i) * q = sum(net_i * q)``
-    exactly in decimals), but joins one row per product instead of one per
-    order. Demand and urgency come from the same aggregation, so the orders
-    are allocated once.
+    exactly in decimals), but joins one row per product and site instead of
+    one per order; ``summary`` is :func:`order_summary` of the allocation.
     """
-    per_product = _net_per_product(allocated)
+    per_product = _net_per_product(summary)
     lines = per_product.join(bom, F.col("pn") == F.col("parent_pn"), "inner")
     per_site = (lines.groupBy(F.col("child_pkid").alias("pkid"), "plant_site")
                 .agg(F.sum((F.col("net_qty") * F.col("bom_qty")).cast(DEC38)).cast(DEC38).alias("required_qty"),
@@ -273,9 +277,13 @@ def order_summary(allocated: DataFrame) -> DataFrame:
 SHORT_GRAIN = ["customer", "plant_site", "order_status", "pn"]
 
 
-def short_components(allocated: DataFrame, bom: DataFrame, shortage: DataFrame) -> DataFrame:
-    """Per (customer, site, status, pn) with exploded rows: its distinct short components."""
-    groups = allocated.filter(F.col("net_qty") > 0).select(*SHORT_GRAIN).distinct()
+def short_components(summary: DataFrame, bom: DataFrame, shortage: DataFrame) -> DataFrame:
+    """Per (customer, site, status, pn) with exploded rows: its distinct short components.
+
+    A group has exploded rows when one of its summary lines has a positive
+    net quantity (net is never negative).
+    """
+    groups = summary.filter(F.col("total_net_qty") > 0).select(*SHORT_GRAIN).distinct()
     short = shortage.filter("is_short").select(F.col("pkid").alias("child_pkid"), "plant_site",
                                                F.lit(True).alias("_short"))
     lines = (groups.join(bom, F.col("pn") == F.col("parent_pn"), "inner")

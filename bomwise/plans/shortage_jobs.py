@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from bomwise.operators import shortage as S
@@ -92,7 +91,7 @@ def customer_scoped_shortage(spark: SparkSession, tables_dir: str,
 
 def order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantities per product line of the planning report."""
-    return _run(spark, tables_dir).summary()
+    return _run(spark, tables_dir).summary
 
 
 def product_short_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,8 +159,7 @@ def write_reports(run: ShortageRun, out_dir: str) -> dict[str, str]:
     """
     spark = run.allocated.sparkSession
     paths = {"component_site_shortage": write_table(run.shortage, f"{out_dir}/component_site_shortage")}
-    written = spark.read.parquet(paths["component_site_shortage"])
-    run.shortage, run.component_demand = written, written
+    run.use_written_shortage(spark.read.parquet(paths["component_site_shortage"]))
     for name, build in (("r1_product_shortage", run.r1), ("r2_component_shortage", run.r2),
                         ("r3_producible", run.r3)):
         paths[name] = write_table(build(), f"{out_dir}/{name}")
@@ -174,17 +172,13 @@ def run_shortage_analysis(orders: DataFrame, products: DataFrame, as_inventory:
                           customers: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, str]]:
     """Run the planning analysis, write its reports, return the short (pkid, site) rows.
 
-    The allocation is kept (memory, spilling to disk) while the outputs are
-    written, so the order table is scanned and allocated once per run; if an
-    executor is lost its blocks are recomputed from the lineage.
+    The orders are allocated once per run (the run checkpoints their
+    product-line summary), the component shortage is written once, and the
+    reports are built from those.
     """
     run = plan_shortage(orders, products, as_inventory, bom, inventory, substitutes,
                         statuses=statuses, customers=customers)
-    run.allocated = run.allocated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        paths = write_reports(run, out_dir)
-    finally:
-        run.allocated.unpersist()
+    paths = write_reports(run, out_dir)
     spark = orders.sparkSession
     short = (spark.read.parquet(paths["component_site_shortage"]).filter("is_short")
              .select("pkid", "plant_site", "required_qty", "stock_qty", "shortage_qty", "is_urgent"))
