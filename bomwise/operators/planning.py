@@ -27,7 +27,9 @@ class ShortageRun:
 
     def __init__(self, orders: DataFrame, products: DataFrame, as_inventory: DataFrame, bom: DataFrame,
                  inventory: DataFrame, substitutes: DataFrame | None = None,
-                 statuses: Sequence[str] | None = DEFAULT_STATUSES, customers: Sequence[str] | None = None):
+                 statuses: Sequence[str] | None = DEFAULT_STATUSES, customers: Sequence[str] | None = None,
+                 share_summary: bool = True):
+        self.share_summary = share_summary
         self.inventory = inventory
         self.as_inventory = as_inventory
         self.substitutes_raw = substitutes
@@ -57,9 +59,17 @@ class ShortageRun:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """The allocation summed per product line, computed once and checkpointed."""
+        """The allocation summed per product line.
+
+        When several outputs of the run read it (``share_summary``), it is
+        computed once and checkpointed; a run that builds a single output
+        keeps it in that output's plan.
+        """
+        summary = S.order_summary(self.allocated)
+        if not self.share_summary:
+            return summary
         checkpoint_dir(self.allocated.sparkSession)
-        return S.order_summary(self.allocated).checkpoint(eager=True)
+        return summary.checkpoint(eager=True)
 
     @cached_property
     def _demand_and_urgency(self) -> tuple[DataFrame, DataFrame]:
@@ -122,6 +132,7 @@ class ShortageRun:
 def plan_shortage(orders: DataFrame, products: DataFrame, as_inventory: DataFrame, bom: DataFrame,
                   inventory: DataFrame, substitutes: DataFrame | None = None,
                   statuses: Sequence[str] | None = DEFAULT_STATUSES,
-                  customers: Sequence[str] | None = None) -> ShortageRun:
+                  customers: Sequence[str] | None = None, share_summary: bool = True) -> ShortageRun:
     """Plan a shortage run. ``None`` for statuses or customers means all; ``[]`` means none."""
-    return ShortageRun(orders, products, as_inventory, bom, inventory, substitutes, statuses, customers)
+    return ShortageRun(orders, products, as_inventory, bom, inventory, substitutes, statuses, customers,
+                       share_summary)

@@ -22,13 +22,14 @@ SHORTAGE_COLUMNS = ["pkid", "plant_site", "required_qty", "stock_qty", "shortage
 
 
 def _run(spark: SparkSession, tables_dir: str, statuses: Sequence[str] | None = settings.STATUSES,
-         customers: Sequence[str] | None = None, substitutes: bool = False) -> ShortageRun:
+         customers: Sequence[str] | None = None, substitutes: bool = False, single: bool = False) -> ShortageRun:
+    """Plan a run over the stored tables; ``single`` when only one output reads the order summary."""
     def t(name: str) -> DataFrame:
         return read_stored(spark, tables_dir, name)
 
     return plan_shortage(t("as_order"), t("product_master"), t("as_inventory_master"), t("bom_master"),
                          t("inventory_master"), t("substitute_master") if substitutes else None,
-                         statuses=statuses, customers=customers)
+                         statuses=statuses, customers=customers, share_summary=not single)
 
 
 def analysis_scope(spark: SparkSession, tables_dir: str, statuses=settings.STATUSES) -> DataFrame:
@@ -70,28 +71,28 @@ def bom_explosion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def urgent_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components needed by at least one urgent order still to build."""
-    return _run(spark, tables_dir).urgent.select("pkid", "is_urgent")
+    return _run(spark, tables_dir, single=True).urgent.select("pkid", "is_urgent")
 
 
 def component_site_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Required quantity per component and plant site."""
-    return _run(spark, tables_dir).component_demand.select("pkid", "plant_site", "required_qty")
+    return _run(spark, tables_dir, single=True).component_demand.select("pkid", "plant_site", "required_qty")
 
 
 def component_site_shortage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Demand against same-site stock of the latest snapshot, with the shortage flag."""
-    return _run(spark, tables_dir).shortage.select(*SHORTAGE_COLUMNS)
+    return _run(spark, tables_dir, single=True).shortage.select(*SHORTAGE_COLUMNS)
 
 
 def customer_scoped_shortage(spark: SparkSession, tables_dir: str,
                              customers: Sequence[str] = settings.KEY_CUSTOMERS) -> DataFrame:
     """As component_site_shortage for the demand of chosen customers only."""
-    return _run(spark, tables_dir, customers=list(customers)).shortage.select(*SHORTAGE_COLUMNS)
+    return _run(spark, tables_dir, customers=list(customers), single=True).shortage.select(*SHORTAGE_COLUMNS)
 
 
 def order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantities per product line of the planning report."""
-    return _run(spark, tables_dir).summary
+    return _run(spark, tables_dir, single=True).summary
 
 
 def product_short_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +107,7 @@ def product_shortage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_demand_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component x snapshot-site matrix of required quantity."""
-    return _run(spark, tables_dir).demand_matrix()
+    return _run(spark, tables_dir, single=True).demand_matrix()
 
 
 def site_stock_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def site_stock_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def component_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals, urgency and short sites per component."""
-    return _run(spark, tables_dir).totals()
+    return _run(spark, tables_dir, single=True).totals()
 
 
 def substitute_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
