@@ -1,9 +1,9 @@
 """Reading headed CSV upload files: per-file encoding and file line numbers.
 
 Upload files come from planners' desktops: UTF-8 (often with a byte-order
-mark) or the Korean Windows code page. Each file is first scanned as UTF-8
-text; a file that decodes without replacement characters is read as UTF-8,
-any other as CP949 (Java's ``MS949``). Only one flag per file reaches the
+mark) or the Korean Windows code page. Each file is first scanned as raw
+text lines; a file whose every line is valid UTF-8 is read as UTF-8, any
+other as CP949 (Java's ``MS949``). Only one flag per file reaches the
 driver.
 
 Line numbers: a file may be split across several tasks, and splits of one
@@ -24,14 +24,12 @@ from bomwise.session import checkpoint_dir
 from bomwise.sources.sinks import BYTE_ORDER_MARK
 
 FALLBACK_ENCODING = "MS949"
-REPLACEMENT = "\ufffd"
 
 
 def file_encodings(spark: SparkSession, paths: Sequence[str], fallback: str = FALLBACK_ENCODING) -> dict[str, str]:
     """File path -> ``UTF-8`` when the whole file decodes as UTF-8, else ``fallback``."""
-    text = spark.read.option("encoding", "UTF-8").text(list(paths))
-    flags = (text.select(F.col("_metadata.file_path").alias("path"),
-                         F.col("value").contains(REPLACEMENT).alias("bad"))
+    text = spark.read.text(list(paths))
+    flags = (text.select(F.col("_metadata.file_path").alias("path"), (~F.is_valid_utf8("value")).alias("bad"))
              .groupBy("path").agg(F.bool_or("bad").alias("bad")).collect())
     return {r.path: (fallback if r.bad else "UTF-8") for r in flags}
 
