@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bomwise.operators import shortage as S
 from bomwise.operators.planning import ShortageRun, plan_shortage
 from bomwise.plans import settings
+from bomwise.plans.concurrency import run_side_by_side
 from bomwise.schemas import R1_LABELS, R2_LABELS, R2_SITE_LABELS
 from bomwise.session import scratch_dir
 from bomwise.sources import read_stored
@@ -156,14 +157,15 @@ def write_reports(run: ShortageRun, out_dir: str) -> dict[str, str]:
 
     The component shortage is written first and read back for R1 and R2, so
     the reports share one computation of the demand and cut their lineage
-    there.
+    there; the three reports are then written side by side.
     """
     spark = run.allocated.sparkSession
     paths = {"component_site_shortage": write_table(run.shortage, f"{out_dir}/component_site_shortage")}
     run.use_written_shortage(spark.read.parquet(paths["component_site_shortage"]))
-    for name, build in (("r1_product_shortage", run.r1), ("r2_component_shortage", run.r2),
-                        ("r3_producible", run.r3)):
-        paths[name] = write_table(build(), f"{out_dir}/{name}")
+    reports = (("r1_product_shortage", run.r1), ("r2_component_shortage", run.r2), ("r3_producible", run.r3))
+    frames = [(name, build()) for name, build in reports]
+    written = run_side_by_side([lambda n=name, df=df: write_table(df, f"{out_dir}/{n}") for name, df in frames])
+    paths.update({name: path for (name, _), path in zip(frames, written)})
     return paths
 
 

@@ -21,6 +21,7 @@ from bomwise.operators.changes import update_products
 from bomwise.operators.search import preview
 from bomwise.operators.validate import error_report
 from bomwise.plans import settings
+from bomwise.plans.concurrency import run_side_by_side
 from bomwise.plans.shortage_jobs import run_shortage_analysis
 from bomwise.schemas import STORED
 from bomwise.session import path_exists, scratch_dir
@@ -197,44 +198,51 @@ def daily_planning_run(spark: SparkSession, tables_dir: str, as_of: dt.date = se
                        file_name: str = settings.ORDER_FILE, out_dir: str | None = None) -> DataFrame:
     """Load the day's uploads into new table versions, then rerun the shortage analysis on them.
 
-    Order: reconcile the order extract; add accepted products; add accepted
-    BOM lines (checked against the enlarged product table); upsert the stock
-    sheets. Every updated table, quarantine and report is written under
+    Reconcile the order extract; add accepted products, then accepted BOM
+    lines (checked against the enlarged product table); upsert the stock
+    sheets. The three chains touch different tables, so they run side by
+    side. Every updated table, quarantine and report is written under
     ``out_dir``; returns the short (pkid, site) rows.
     """
     out = out_dir or scratch_dir(spark, "daily-run")
     products = _t(spark, tables_dir, "product_master")
-    planned, counts, order_bad = O.reconcile_orders(_t(spark, tables_dir, "as_order"),
-                                                    _order_file(spark, tables_dir, file_name), products, as_of)
-    orders_path = write_table(O.order_table(planned), f"{out}/as_order")
-    write_table(counts, f"{out}/order_counts")
-
     sites = _t(spark, tables_dir, "plant_site")
-    new_products, product_bad = L.load_products(read_upload(spark, tables_dir, "product_upload"), products, sites,
-                                                as_of)
-    products_path = write_table(products.unionByName(new_products.select(*products.columns)),
-                                f"{out}/product_master")
-    products2 = spark.read.parquet(products_path)
-
-    bom = _t(spark, tables_dir, "bom_master")
-    new_bom, bom_bad = L.load_bom(read_upload(spark, tables_dir, "bom_upload"), bom, products2, as_of)
-    bom_path = write_table(bom.unionByName(new_bom.select("parent_pn", "child_pkid",
-                                                          F.col("bom_qty").cast("double").alias("bom_qty"),
-                                                          "created_at")), f"{out}/bom_master")
-
     codes = ST.registered_codes(sites)
-    stock_rows, stock_bad = ST.unpivot_sheets(read_upload(spark, tables_dir, "stock_sheet"), codes)
-    history = stock_history_table(spark, _t(spark, tables_dir, "inventory_master"), f"{out}/inventory_master")
-    upsert_history(spark, history, stock_rows)
 
-    write_table(error_report({"order_upload": order_bad, "product_upload": product_bad, "bom_upload": bom_bad}),
-                f"{out}/rejected_lines")
-    write_table(stock_bad, f"{out}/rejected_stock_cells")
+    def orders_chain():
+        planned, counts, order_bad = O.reconcile_orders(_t(spark, tables_dir, "as_order"),
+                                                        _order_file(spark, tables_dir, file_name), products, as_of)
+        path = write_table(O.order_table(planned), f"{out}/as_order")
+        write_table(counts, f"{out}/order_counts")
+        write_table(order_bad.select("file_name", "line_no", "reason"), f"{out}/rejected_order_lines")
+        return path
+
+    def masters_chain():
+        new_products, product_bad = L.load_products(read_upload(spark, tables_dir, "product_upload"), products,
+                                                    sites, as_of)
+        products_path = write_table(products.unionByName(new_products.select(*products.columns)),
+                                    f"{out}/product_master")
+        write_table(product_bad, f"{out}/rejected_product_lines")
+        bom = _t(spark, tables_dir, "bom_master")
+        new_bom, bom_bad = L.load_bom(read_upload(spark, tables_dir, "bom_upload"), bom,
+                                      spark.read.parquet(products_path), as_of)
+        bom_path = write_table(bom.unionByName(new_bom.select("parent_pn", "child_pkid",
+                                                              F.col("bom_qty").cast("double").alias("bom_qty"),
+                                                              "created_at")), f"{out}/bom_master")
+        write_table(bom_bad, f"{out}/rejected_bom_lines")
+        return products_path, bom_path
+
+    def stock_chain():
+        stock_rows, stock_bad = ST.unpivot_sheets(read_upload(spark, tables_dir, "stock_sheet"), codes)
+        history = stock_history_table(spark, _t(spark, tables_dir, "inventory_master"), f"{out}/inventory_master")
+        upsert_history(spark, history, stock_rows)
+        write_table(stock_bad, f"{out}/rejected_stock_cells")
+        return history
 
-    short, _ = run_shortage_analysis(spark.read.parquet(orders_path), products2,
+    orders_path, (products_path, bom_path), history = run_side_by_side([orders_chain, masters_chain, stock_chain])
+    short, _ = run_shortage_analysis(spark.read.parquet(orders_path), spark.read.parquet(products_path),
                                      _t(spark, tables_dir, "as_inventory_master"),
                                      spark.read.schema(STORED["bom_master"]).parquet(bom_path),
                                      read_history(spark, history), _t(spark, tables_dir, "substitute_master"),
                                      f"{out}/reports")
     return short
-
