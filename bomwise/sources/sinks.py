@@ -7,6 +7,8 @@ parallel writers (one file per partition, each with its own header line).
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,17 +33,34 @@ def append_rows(df: DataFrame, path: str) -> str:
 
 
 def replace_table(df: DataFrame, path: str) -> str:
-    """Replace the whole table at ``path``.
+    """Replace the whole table at ``path`` with ``df``, never partly.
 
-    The new rows are first written to a staging folder beside the table, so
-    the overwrite never reads the path it replaces; readers see either the old
-    or the complete new table once the overwrite has finished.
+    The rows are written to a new version folder under ``path``; only after
+    that write has committed is one row appended to the table's version log.
+    Readers (:func:`read_current`) follow the log, so they see either the
+    previous complete version or the new one, also when a job dies half-way.
+    Returns the new version's path.
     """
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.staging"
-    df.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return path
+    version = f"{path.rstrip('/')}/versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    entry = spark.createDataFrame([(version, time.time_ns())], "version string, written_ns bigint")
+    entry.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/_versions")
+    return version
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The path of the latest committed version of a table written by :func:`replace_table`."""
+    log = spark.read.schema("version string, written_ns bigint").parquet(f"{path.rstrip('/')}/_versions")
+    row = log.orderBy(F.col("written_ns").desc(), F.col("version").desc()).first()
+    if row is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return row.version
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """Read the latest committed version of a table written by :func:`replace_table`."""
+    return spark.read.parquet(current_version(spark, path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> str:

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bomwise.operators.changes import insert_rows
-from bomwise.sources.sinks import (BYTE_ORDER_MARK, append_rows, export_chunks, export_csv, read_csv_export,
-                                   replace_table, write_table)
+from bomwise.sources.sinks import (BYTE_ORDER_MARK, append_rows, current_version, export_chunks, export_csv,
+                                   read_csv_export, read_current, replace_table, write_table)
 
 AS_OF = dt.date(2024, 12, 17)
 
@@ -18,8 +18,12 @@ def test_append_and_replace_tables(spark, tmp_path):
     write_table(spark.range(3), path)
     append_rows(spark.range(3, 5), path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4]
-    replace_table(spark.range(10, 12), path)
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [10, 11]
+    table = str(tmp_path / "replaced")
+    first = replace_table(spark.range(10, 12), table)
+    assert sorted(r.id for r in read_current(spark, table).collect()) == [10, 11]
+    second = replace_table(spark.range(20, 21), table)
+    assert current_version(spark, table) == second != first
+    assert [r.id for r in read_current(spark, table).collect()] == [20]
 
 
 def test_csv_export_has_a_byte_order_mark_and_labels(spark, tmp_path):
