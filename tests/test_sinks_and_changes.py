@@ -72,3 +72,11 @@ def test_insert_change_sets_check_and_append(spark, table):
     ids = sorted(r.sub_id for r in new_subs.collect())
     assert len(ids) == 3 and ids[0] == 7 and all(i > 7 for i in ids[1:])
     assert [(r.line_no, r.reason) for r in rejected.collect()] == [(1, "exact duplicate")]
+
+
+def test_command_line_lists_the_planning_jobs():
+    from bomwise.__main__ import jobs
+    names = set(jobs())
+    assert {"shortage_analysis", "order_reconciliation", "daily_planning_run", "producible_report",
+            "stock_sheet_upsert", "purchase_board", "order_extract_replay"} <= names
+    assert "read_history" not in names and "upsert_history" not in names
