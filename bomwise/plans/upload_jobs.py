@@ -8,7 +8,6 @@ accepted rows or the new table.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +23,10 @@ from bomwise.plans import settings
 from bomwise.plans.concurrency import run_side_by_side
 from bomwise.plans.shortage_jobs import run_shortage_analysis
 from bomwise.schemas import STORED
-from bomwise.session import path_exists, scratch_dir
+from bomwise.session import scratch_dir
 from bomwise.sources import read_stored, read_upload
-from bomwise.sources.sinks import export_csv, overwrite_partitions, write_table
+from bomwise.sources import history as H
+from bomwise.sources.sinks import export_csv, write_table
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_stored(spark, tables_dir, name)
@@ -72,32 +72,31 @@ def stock_sheet_unpivot(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def upsert_history(spark: SparkSession, history: str, rows: DataFrame) -> str:
-    """Upsert rows into a date-partitioned stock history, rewriting only the touched dates.
+    """Upsert rows into the stock history, rewriting only the snapshot dates they touch.
 
-    The touched dates' new content is staged first, so the partition
-    overwrite never reads the partitions it replaces.
+    The touched dates' current content is read, upserted and written as a
+    new version of those dates (see :mod:`bomwise.sources.history`), so the
+    write never reads or replaces the files it produces.
     """
     dates = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
     if not dates:
         return history
-    current = (spark.read.schema(STORED["inventory_master"]).parquet(history)
-               .filter(F.col("snapshot_date").isin(dates)))
-    staged = f"{history.rstrip('/')}-staging-{uuid.uuid4().hex[:8]}"
-    write_table(ST.upsert_inventory(current, rows), staged)
-    overwrite_partitions(spark.read.parquet(staged).select(*ST.INVENTORY_COLUMNS), history, "snapshot_date")
+    current = read_history(spark, history).filter(F.col("snapshot_date").isin(dates))
+    H.write_dates(ST.upsert_inventory(current, rows), history)
     return history
 
 
 def stock_history_table(spark: SparkSession, inventory: DataFrame, history: str | None) -> str:
-    """A date-partitioned stock history at ``history``, created from ``inventory`` when absent."""
+    """A stock history at ``history``, created from ``inventory`` when it has none yet."""
     path = history or scratch_dir(spark, "stock-history")
-    if not path_exists(spark, path):
-        write_table(inventory.select(*ST.INVENTORY_COLUMNS), path, partition_by=["snapshot_date"])
+    if not H.exists(spark, path):
+        H.write_dates(inventory.select(*ST.INVENTORY_COLUMNS), path)
     return path
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORED["inventory_master"]).parquet(path).select(*ST.INVENTORY_COLUMNS)
+    """The current rows of a stock history."""
+    return H.read(spark, path)
 
 
 def stock_sheet_upsert(spark: SparkSession, tables_dir: str, history: str | None = None,

@@ -63,13 +63,6 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, path))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> str:
-    """Rewrite only the partitions of ``path`` present in ``df`` (dynamic overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    return path
-
-
 def labelled(df: DataFrame, labels: Mapping[str, str], byte_order_mark: bool = False) -> DataFrame:
     """Rename columns to report labels; optionally mark the first header as UTF-8 with a BOM."""
     renamed = df.withColumnsRenamed(dict(labels)) if labels else df
