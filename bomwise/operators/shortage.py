@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,30 +72,17 @@ def latest_snapshot_date(inventory: DataFrame):
 
 
 def latest_date_and_sites(inventory: DataFrame):
-    """The latest snapshot date and its normalised sites, in one small job.
+    """The latest snapshot date and its normalised sites (sorted by name), in one small job.
 
-    Sites come in the order they first appear in the stored snapshot (file,
-    then row position, from the Parquet scan's ``_metadata``), which is the
-    order planners uploaded them in; without file positions they are sorted
-    by name. Only the distinct (date, site) pairs reach the driver: their
-    number is bounded by snapshot dates x plant sites, not by the stock rows.
+    Only the distinct (date, site) pairs reach the driver: their number is
+    bounded by snapshot dates x plant sites, not by the stock rows.
     """
     site = norm_key("plant_site").alias("site")
-    pairs = None
-    if inventory.inputFiles():
-        try:
-            first = F.min(F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))).alias("first")
-            pairs = inventory.groupBy("snapshot_date", site).agg(first).collect()
-        except AnalysisException:
-            pairs = None
-    if pairs is None:
-        pairs = [(r[0], r[1], None) for r in inventory.select("snapshot_date", site).distinct().collect()]
+    pairs = inventory.select("snapshot_date", site).distinct().collect()
     if not pairs:
         return None, []
     latest = max(p[0] for p in pairs)
-    mine = [(p[2] is None, tuple(p[2]) if p[2] is not None else (), p[1]) for p in pairs
-            if p[0] == latest and p[1] is not None]
-    return latest, [site_code for _, _, site_code in sorted(mine)]
+    return latest, sorted({p[1] for p in pairs if p[0] == latest and p[1] is not None})
 
 
 def latest_snapshot(inventory: DataFrame, snapshot_date=None) -> DataFrame:
