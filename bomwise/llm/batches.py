@@ -7,6 +7,10 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from bomwise.session import scratch_dir
 
 # Text bytes worked on at a time, so that memory doesn't follow the batch size.
 SLICE_BYTES = 24 << 20
@@ -29,3 +33,34 @@ def by_size(batches: Iterator[pa.RecordBatch], text_col: int | str, limit: int =
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the session's shared folder and read from there.
+
+    Later steps then don't depend on what executors hold, and the shuffle files
+    that the step needed are removed as soon as it ends.
+    """
+    spark, setting = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    folder, before = scratch_dir(spark, name), spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        table.write.parquet(folder)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+def with_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Columns ``key`` (long, unique, ascending with the id), the id and ``text`` (never null).
+
+    Whole-number ids that are neither null nor repeated are the keys. Otherwise
+    rows are numbered in the order of id, then text, nulls first.
+    """
+    texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("__text"))
+    if isinstance(docs.schema[id_col].dataType, IntegralType):
+        repeats = docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1))
+        if repeats.isEmpty():
+            return texts.select(F.col(id_col).cast("long").alias("key"), id_col, F.col("__text").alias("text"))
+    ordered = texts.repartitionByRange(id_col, "__text").sortWithinPartitions(id_col, "__text")
+    return stored(ordered.select(F.monotonically_increasing_id().alias("key"), F.col(id_col), F.col("__text").alias("text")), "numbered")
