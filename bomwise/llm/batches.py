@@ -51,16 +51,17 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder)
 
 
-def with_keys(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Columns ``key`` (long, unique, ascending with the id), the id and ``text`` (never null).
+def with_keys(docs: DataFrame, id_col: str, text_col: str, keep: list[str]) -> DataFrame:
+    """Columns ``key`` (long, unique, ascending with the id), ``text`` (never null) and ``rest``, a struct of ``keep``.
 
     Whole-number ids that are neither null nor repeated are the keys. Otherwise
     rows are numbered in the order of id, then text, nulls first.
     """
-    texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("__text"))
+    rest = F.struct(*(F.col(f"`{name}`") for name in keep)).alias("rest")
+    texts = docs.select(F.col(id_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), rest)
     if isinstance(docs.schema[id_col].dataType, IntegralType):
         repeats = docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1))
         if repeats.isEmpty():
-            return texts.select(F.col(id_col).cast("long").alias("key"), id_col, F.col("__text").alias("text"))
-    ordered = texts.repartitionByRange(id_col, "__text").sortWithinPartitions(id_col, "__text")
-    return stored(ordered.select(F.monotonically_increasing_id().alias("key"), F.col(id_col), F.col("__text").alias("text")), "numbered")
+            return texts.withColumn("key", F.col("key").cast("long"))
+    ordered = texts.repartitionByRange("key", "text").sortWithinPartitions("key", "text")
+    return stored(ordered.withColumn("key", F.monotonically_increasing_id()), "numbered")

@@ -115,8 +115,9 @@ def matched_passages(blocks: DataFrame, words: int = WORDS) -> DataFrame:
     return shards.select("key", "start", "lead", "content").mapInArrow(stream, "key long, start long, windows long")
 
 
-def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, lead: int = LEAD) -> DataFrame:
-    """Every row's id with ``kept`` (the words left, joined by one space), ``n_words`` and ``n_removed``.
+def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None,
+                    words: int = WORDS, lead: int = LEAD) -> DataFrame:
+    """Every row's columns ``keep`` (the id by default) with ``kept`` (the words left, joined by one space), ``n_words`` and ``n_removed``.
 
     A word goes if it lies in ``words`` consecutive words that also occur in a
     row with a smaller id. Repeats within one text stay. Null and empty texts
@@ -124,9 +125,9 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     so the first of equal rows keeps its words. An empty table stays empty;
     other columns are ignored.
     """
-    texts = with_keys(docs, id_col, text_col)
+    texts = with_keys(docs, id_col, text_col, keep or [id_col])
     repeats = repeated_windows(texts, word_symbols, word_symbols, words, lead, False, lambda blocks: matched_passages(blocks, words))
-    schema = StructType([docs.schema[id_col], *StructType.fromDDL("kept string, n_words long, n_removed long").fields])
+    schema = StructType([texts.schema["rest"], *StructType.fromDDL("kept string, n_words long, n_removed long").fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 1):
@@ -139,7 +140,8 @@ def remove_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()).cast(pa.string()),
                                               pa.array(np.diff(bounds)), pa.array(removed)], schema.names)
 
-    return with_spans(texts, repeats).select(id_col, "text", "spans").mapInArrow(cut, schema)
+    cleaned = with_spans(texts, repeats).select("rest", "text", "spans").mapInArrow(cut, schema)
+    return cleaned.select("rest.*", "kept", "n_words", "n_removed")
 
 
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -96,18 +96,19 @@ def sorted_repeats(blocks: DataFrame, length: int = LENGTH) -> DataFrame:
     return buckets.select("key", "start", "lead", "content").mapInArrow(sort, "key long, start long, windows long")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, lead: int = LEAD) -> DataFrame:
-    """Every row's id with ``kept`` (the UTF-8 bytes left), ``n_bytes``, ``n_removed`` and ``n_spans``.
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None,
+                   length: int = LENGTH, lead: int = LEAD, whole_characters: bool = False) -> DataFrame:
+    """Every row's columns ``keep`` (the id by default) with ``kept`` (the UTF-8 bytes left), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if it lies in a string of ``length`` bytes that starts earlier:
     in a row with a smaller id, or before in the same text. A cut may fall
-    inside a character. Null and empty texts have no bytes. Rows with null or
+    inside a character; ``whole_characters`` then drops what is left of it. Null and empty texts have no bytes. Rows with null or
     repeated ids are ordered by id, then text, so the first of equal rows keeps
     its text. An empty table stays empty; other columns are ignored.
     """
-    texts = with_keys(docs, id_col, text_col)
+    texts = with_keys(docs, id_col, text_col, keep or [id_col])
     repeats = repeated_windows(texts, byte_symbols, text_bytes, length, lead, True, lambda blocks: sorted_repeats(blocks, length))
-    schema = StructType([docs.schema[id_col], *StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long").fields])
+    schema = StructType([texts.schema["rest"], *StructType.fromDDL("kept binary, n_bytes long, n_removed long, n_spans long").fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 1, 8 << 20):
@@ -119,10 +120,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             spans = np.concatenate([[0], np.cumsum(opens)])
             left, ends = data[~gone].tobytes(), bounds - before[bounds]
             kept = [left[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+            if whole_characters:
+                kept = [part.decode(errors="ignore").encode() for part in kept]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(np.diff(bounds)),
                                               pa.array(np.diff(before[bounds])), pa.array(np.diff(spans[bounds]))], schema.names)
 
-    return with_spans(texts, repeats).select(id_col, "text", "spans").mapInArrow(cut, schema)
+    cleaned = with_spans(texts, repeats).select("rest", "text", "spans").mapInArrow(cut, schema)
+    return cleaned.select("rest.*", "kept", "n_bytes", "n_removed", "n_spans")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
