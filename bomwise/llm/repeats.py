@@ -138,6 +138,17 @@ def word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes | np.uint64(1), np.searchsorted(starts, bounds)
 
 
+def _known_copies(key: np.ndarray, place: np.ndarray, found: Blocks, within: bool) -> np.ndarray:
+    """Blocks that equal an earlier one among those given."""
+    order = np.lexsort((place, key, found.whole))
+    whole, lead = found.whole[order], found.lead[order]
+    new = np.concatenate([[True], (whole[1:] != whole[:-1]) | (lead[1:] != lead[:-1])])
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    known = np.empty(len(order), bool)
+    known[order] = ~new if within else key[order] > key[first]
+    return known
+
+
 def repeated_windows(texts: DataFrame, symbols: Callable, contents_of: Callable, length: int, lead: int, within: bool,
                      resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Windows that occur earlier, as rows (``key``, ``start``, ``windows``): that many from ``start`` on.
@@ -150,16 +161,21 @@ def repeated_windows(texts: DataFrame, symbols: Callable, contents_of: Callable,
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 1, 4 << 20):
-            keys = batch.column(0).to_numpy()
-            for found in window_blocks(*symbols(batch.column(1)), length, lead):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[found.row]), pa.array(found.start << 16 | found.windows),
-                     pa.array(found.lead.view(np.int64)), pa.array(found.whole.view(np.int64))], ["key", "place", "lead", "whole"])
-
-    blocks = texts.select("key", "text").mapInArrow(find, "key long, place long, lead long, whole long")
+            parts = list(window_blocks(*symbols(batch.column(1)), length, lead))
+            if not parts:
+                continue
+            found = Blocks(*map(np.concatenate, zip(*parts, strict=True)))
+            key, place = batch.column(0).to_numpy()[found.row], found.start << 16 | found.windows
+            known = _known_copies(key, place, found, within)
+            # Copies found here need no comparison; a lead of their own spreads them over all tasks.
+            leads = np.where(known, _mixed(found.whole ^ _mixed((key << 20 ^ place).view(np.uint64))), found.lead)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place), pa.array(leads.view(np.int64)),
+                                              pa.array(found.whole.view(np.int64)), pa.array(known)], ["key", "place", "lead", "whole", "known"])
+
+    blocks = texts.select("key", "text").mapInArrow(find, "key long, place long, lead long, whole long, known boolean")
     same = Window.partitionBy("lead", "whole").orderBy("key", "place")
     first_key, number, shared = F.first("key").over(same), F.row_number().over(same), Window.partitionBy("lead")
-    marked = blocks.withColumn("copy", number > 1 if within else F.col("key") > first_key)
+    marked = blocks.withColumn("copy", F.col("known") | (number > 1 if within else F.col("key") > first_key))
     marked = marked.withColumn("others", F.min("whole").over(shared) != F.max("whole").over(shared)).where("copy or others")
     marked = stored(marked.select("key", "place", "copy", F.when(~F.col("copy"), F.col("lead")).alias("lead")), "repeated-blocks")
 
