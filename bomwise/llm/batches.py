@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 from bomwise.session import scratch_dir
 
 # Text bytes worked on at a time, so that memory doesn't follow the batch size.
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 12 << 20
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from bomwise.llm.batches import by_size, read_documents
 from bomwise.llm.tokens import vocabulary_path
 
 # Edges of chunk lattices kept per Python worker before the memory is started anew.
-KEPT_EDGES = 8_000_000
+KEPT_EDGES = 3_000_000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 

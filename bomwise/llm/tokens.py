@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Distinct words kept per Python worker before the memory is started anew.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 300_000
 # One mark after letters is a token of its own, so "word," reuses the ids of "word".
 _LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 
