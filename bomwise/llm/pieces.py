@@ -48,8 +48,7 @@ class PieceSampler:
 
     A node is a place between characters; nodes of all chunks are numbered in
     one row. Each edge into a node has a piece, the node it comes from, and the
-    node's number plus the cumulated probability of its edges up to this one,
-    so one sorted search draws edges for many nodes.
+    node's number plus the cumulated probability of its edges up to this one.
     """
 
     def __init__(self, path: str, sharpness: float = 1.0):
@@ -208,17 +207,23 @@ class PieceSampler:
         cumulated, ids, origin = np.array(self._cumulated), np.array(self._ids), np.array(self._from)
         place = np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)
         key = np.repeat(keys.view(np.uint64), counts) + place.astype(np.uint64) * _MIX[1]
-        has_edge = np.zeros(self._nodes + 1, bool)
-        has_edge[np.floor(np.nextafter(cumulated, 0)).astype(np.int64)] = True
+        into = np.ceil(cumulated).astype(np.int64) - 1
+        new = np.flatnonzero(np.concatenate([[True], into[1:] != into[:-1]])) if len(into) else into
+        first = np.full(self._nodes + 1, -1)
+        first[into[new]] = new
         active, drawn, steps = np.arange(len(node)), [], 0
         length = np.zeros(len(node), np.int64)
         while len(active):
             u = _uniform(key[active] ^ np.uint64(steps << 48))
-            edge = np.searchsorted(cumulated, node[active] + u, side="right")
+            edge, target = first[node[active]], node[active] + u
+            behind = np.flatnonzero(cumulated[edge] <= target)
+            while len(behind):
+                edge[behind] += 1
+                behind = behind[cumulated[edge[behind]] <= target[behind]]
             drawn.append((active, ids[edge]))
             length[active] += 1
             node[active] = origin[edge]
-            active, steps = active[has_edge[origin[edge]]], steps + 1
+            active, steps = active[first[origin[edge]] >= 0], steps + 1
         chunk_end = np.cumsum(length)
         out = np.empty(chunk_end[-1] if len(chunk_end) else 0, np.uint32)
         for step, (chunk, piece) in enumerate(drawn):
