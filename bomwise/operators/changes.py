@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bomwise.functions import is_blank, norm_key, strip_ws
-from bomwise.operators.loads import load_bom, load_products, load_substitutes, site_codes
+from bomwise.operators.loads import load_bom, load_products, load_substitutes, site_codes, with_repeats
 from bomwise.operators.purchases import assign_ids
 from bomwise.operators.validate import any_blank, first_failure, known_keys
 
@@ -76,6 +76,8 @@ def insert_rows(kind: str, table: DataFrame, rows: DataFrame, as_of: dt.date, **
 def insert_orders(orders: DataFrame, rows: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Insert orders from a change set: required values, known product, new key.
 
+    Of rows that repeat a new key, the first is inserted.
+
     The status follows the urgency flag (URGENT for ``Y``, else OPEN).
     """
     norm = rows.withColumns({"order_key": norm_key("order_key"), "pn": norm_key("pn")})
@@ -88,7 +90,7 @@ def insert_orders(orders: DataFrame, rows: DataFrame, products: DataFrame) -> tu
         ("unknown pn", ~F.col("_known")),
         ("already stored", F.col("_stored")),
     ])
-    checked = norm.withColumn("reason", reason)
+    checked = with_repeats(norm.withColumn("reason", reason), ["order_key"], keep="first")
     good = checked.filter(F.col("reason").isNull()).select(
         "order_key", "pn", F.col("order_qty").cast("bigint").alias("order_qty"),
         F.coalesce("delivered_qty", F.lit(0)).cast("bigint").alias("delivered_qty"), "order_date",

@@ -23,7 +23,7 @@ def _position() -> Column:
     return F.struct("file_name", "line_no")
 
 
-def _with_repeats(checked: DataFrame, keys: list[str], keep: str) -> DataFrame:
+def with_repeats(checked: DataFrame, keys: list[str], keep: str) -> DataFrame:
     """Resolve repeated keys among lines that passed every other rule (see ``repeated_keys``)."""
     pos = checked.withColumn("_pos", _position())
     flagged = repeated_keys(pos, [], keys, F.col("reason").isNull(), keep=keep, order="_pos")
@@ -43,13 +43,15 @@ def site_codes(sites: DataFrame) -> DataFrame:
 
 
 def load_products(lines: DataFrame, products: DataFrame, sites: DataFrame, as_of: dt.date,
-                  sites_registered: bool = True) -> tuple[DataFrame, DataFrame]:
+                  sites_registered: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Check a product file and return the new products and the rejected lines.
 
-    Rules: missing value; unknown site (skipped when no site is registered,
-    ``sites_registered=False``); header row; already stored; repeated key
+    Rules: missing value; unknown site (skipped when no site is registered;
+    looked up unless ``sites_registered`` says so); header row; already stored; repeated key
     (the first accepted line of a pn wins).
     """
+    if sites_registered is None:
+        sites_registered = not sites.isEmpty()
     norm = lines.withColumns({c: norm_key(c) for c in ("pn", "part_name", "customer", "plant_site")})
     norm = known_keys(norm, "plant_site", site_codes(sites), "site_code", "_site_ok")
     norm = known_keys(norm, "pn", products.select(norm_key("pn").alias("pn")), "pn", "_stored")
@@ -60,7 +62,7 @@ def load_products(lines: DataFrame, products: DataFrame, sites: DataFrame, as_of
         ("header row", F.col("pn") == "PN"),
         (ALREADY_STORED, F.col("_stored")),
     ])
-    checked = _with_repeats(norm.withColumn("reason", reason), ["pn"], keep="first")
+    checked = with_repeats(norm.withColumn("reason", reason), ["pn"], keep="first")
     return _split(checked, ["pn", "part_name",
                             F.when(is_blank("car_type"), F.lit(None).cast("string"))
                             .otherwise(F.col("car_type")).alias("car_type"),
@@ -91,7 +93,7 @@ def load_bom(lines: DataFrame, bom: DataFrame, products: DataFrame,
         ("unknown parent", ~F.col("_parent_ok")),
         (ALREADY_STORED, F.col("_stored")),
     ])
-    checked = _with_repeats(norm.withColumn("reason", reason), ["parent_pn", "child_pkid"], keep="first")
+    checked = with_repeats(norm.withColumn("reason", reason), ["parent_pn", "child_pkid"], keep="first")
     return _split(checked, ["parent_pn", "child_pkid", F.col("_qty").alias("bom_qty"),
                             F.lit(as_of).cast("date").alias("created_at")])
 
@@ -121,9 +123,10 @@ def exact_duplicates(substitutes: DataFrame) -> DataFrame:
 def load_substitutes(lines: DataFrame, substitutes: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
     """Check a substitute file: missing value, header row, exact repeat of a stored row.
 
-    Repeats inside the file are kept. Accepted rows still need ids
-    (``assign_ids``).
+    Repeats inside the file are kept. A file may lack the optional texts; they
+    are then NULL. Accepted rows still need ids (``assign_ids``).
     """
+    lines = lines.withColumns({c: F.lit(None).cast("string") for c in SUBSTITUTE_TEXT if c not in lines.columns})
     norm = lines.withColumns({"child_pkid": norm_key("child_pkid"), "substitute_pkid": norm_key("substitute_pkid")})
     stored = (substitutes.select(substitute_match_key(substitutes).alias("_k")).distinct()
               .withColumn("_stored", F.lit(True)))
@@ -154,7 +157,7 @@ def load_sites(lines: DataFrame, sites: DataFrame, as_of: dt.date) -> tuple[Data
         ("header row", F.col("site_code").isin(*HEADER_SITE_CODES)),
         ("already registered", F.col("_known")),
     ])
-    checked = _with_repeats(norm.withColumn("reason", reason), ["site_code"], keep="first")
+    checked = with_repeats(norm.withColumn("reason", reason), ["site_code"], keep="first")
     return _split(checked, ["site_code", blank_to_null("site_name").alias("site_name"),
                             blank_to_null("region").alias("region"),
                             F.lit(as_of).cast("date").alias("created_at")])

@@ -129,7 +129,9 @@ def patch_purchase_orders(po: DataFrame, edits: DataFrame, now: dt.datetime) ->
 
     def cell(c: str, cast: str | None = None) -> Column:
         new = F.element_at(m, F.lit(c))
-        new = strict_date(new) if cast == "date" else new
+        if cast == "date":
+            # An unreadable date leaves the stored one; only an emptied cell clears it.
+            new = F.when(is_blank(new), F.lit(None).cast("date")).otherwise(F.coalesce(strict_date(new), F.col(c)))
         return F.when(m.isNotNull() & F.map_contains_key(m, F.lit(c)), new).otherwise(F.col(c)).alias(c)
 
     return joined.select("po_id", "po_number", "pkid", "supplier", "order_date", "order_qty",

@@ -72,17 +72,16 @@ def latest_snapshot_date(inventory: DataFrame):
 
 
 def latest_date_and_sites(inventory: DataFrame):
-    """The latest snapshot date and its normalised sites (sorted by name), in one small job.
+    """The latest snapshot date and its normalised sites (sorted by name).
 
-    Only the distinct (date, site) pairs reach the driver: their number is
-    bounded by snapshot dates x plant sites, not by the stock rows.
+    Sites are read from the latest date alone, so the rest of the history is
+    touched for its dates only. One row per site reaches the driver.
     """
-    site = norm_key("plant_site").alias("site")
-    pairs = inventory.select("snapshot_date", site).distinct().collect()
-    if not pairs:
+    latest = latest_snapshot_date(inventory)
+    if latest is None:
         return None, []
-    latest = max(p[0] for p in pairs)
-    return latest, sorted({p[1] for p in pairs if p[0] == latest and p[1] is not None})
+    sites = inventory.filter(F.col("snapshot_date") == F.lit(latest)).select(norm_key("plant_site").alias("site")).distinct()
+    return latest, sorted(row["site"] for row in sites.dropna().collect())
 
 
 def latest_snapshot(inventory: DataFrame, snapshot_date=None) -> DataFrame:

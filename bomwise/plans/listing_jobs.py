@@ -148,3 +148,9 @@ def report_chunk_export(spark: SparkSession, tables_dir: str, rows: int = settin
     """All stored orders as headed CSV files of at most ``rows`` data rows; one row per file."""
     out = out_dir or scratch_dir(spark, "order-chunks")
     return export_chunks(_t(spark, tables_dir, "as_order"), f"{out}/as_order", rows)
+
+
+def purchase_cell_patch(spark: SparkSession, tables_dir: str, now: dt.datetime = dt.datetime(2024, 12, 17, 9, 0, 0)) -> DataFrame:
+    """The purchase orders with the planners' edits of single cells."""
+    edits = spark.read.parquet(f"{tables_dir}/purchase_edit.parquet").withColumnRenamed("column_name", "column")
+    return P.patch_purchase_orders(read_stored(spark, tables_dir, "purchase_order"), edits, now)

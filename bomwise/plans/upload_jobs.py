@@ -17,6 +17,7 @@ from bomwise.operators import loads as L
 from bomwise.operators import orders as O
 from bomwise.operators import stock as ST
 from bomwise.operators.changes import update_products
+from bomwise.operators.purchases import assign_ids
 from bomwise.operators.search import preview
 from bomwise.operators.validate import error_report
 from bomwise.plans import settings
@@ -245,3 +246,25 @@ def daily_planning_run(spark: SparkSession, tables_dir: str, as_of: dt.date = se
                                      read_history(spark, history), _t(spark, tables_dir, "substitute_master"),
                                      f"{out}/reports")
     return short
+
+
+def substitute_upload_load(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE,
+                           out_dir: str | None = None) -> DataFrame:
+    """Check the substitute files and write the new rows with ids; return every line with its reason, NULL if accepted."""
+    stored = _t(spark, tables_dir, "substitute_master")
+    accepted, rejected = L.load_substitutes(spark.read.parquet(f"{tables_dir}/substitute_upload.parquet"), stored, as_of)
+    out = out_dir or scratch_dir(spark, "substitute-load")
+    new_rows = write_table(assign_ids(accepted, stored, "sub_id", ["file_name", "line_no"], "sub_id"), f"{out}/accepted")
+    write_table(rejected, f"{out}/rejected")
+    new = spark.read.parquet(new_rows).select("file_name", "line_no", F.lit(None).cast("string").alias("reason"))
+    return new.unionByName(spark.read.parquet(f"{out}/rejected"))
+
+
+def site_upload_load(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE,
+                     out_dir: str | None = None) -> DataFrame:
+    """Check the site file, write the new sites; return every line with its reason, NULL if it registers a site."""
+    lines = spark.read.parquet(f"{tables_dir}/site_upload.parquet")
+    accepted, rejected = L.load_sites(lines, _t(spark, tables_dir, "plant_site"), as_of)
+    out = out_dir or scratch_dir(spark, "site-load")
+    write_table(accepted, f"{out}/accepted")
+    return (lines.join(rejected, ["file_name", "line_no"], "left").select("file_name", "line_no", "site_code", "reason"))

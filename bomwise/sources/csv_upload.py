@@ -67,8 +67,12 @@ def read_uploads(spark: SparkSession, paths: Sequence[str], fallback: str = FALL
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     encodings = file_encodings(spark, paths, fallback)
     out = None
-    for encoding in sorted(set(encodings.values())):
-        files = [p for p, e in encodings.items() if e == encoding]
+    groups: dict[tuple, list[str]] = {}
+    for path, encoding in encodings.items():
+        # Spark takes the column names of one file for all it reads together.
+        header = spark.read.option("header", True).option("encoding", encoding).option("escape", '"').csv(path).columns
+        groups.setdefault((encoding, *header), []).append(path)
+    for (encoding, *_), files in sorted(groups.items()):
         raw = (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
                .option("inferSchema", False).csv(files))
         cells = [c for c in raw.columns]

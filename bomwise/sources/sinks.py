@@ -72,11 +72,15 @@ def labelled(df: DataFrame, labels: Mapping[str, str], byte_order_mark: bool = F
     return renamed
 
 
+# The CSV writer trims values unless told not to.
+KEEP_SPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def export_csv(df: DataFrame, path: str, labels: Mapping[str, str] | None = None,
                byte_order_mark: bool = False) -> str:
     """Export a listing or report as headed UTF-8 CSV files under ``path``."""
     (labelled(df, labels or {}, byte_order_mark).write.mode("errorifexists")
-     .option("header", True).option("encoding", "UTF-8").csv(path))
+     .option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACE).csv(path))
     return path
 
 
@@ -88,7 +92,7 @@ def export_chunks(df: DataFrame, path: str, rows: int = 500) -> DataFrame:
     """
     trimmed = df.toDF(*[c.strip() for c in df.columns])
     (trimmed.write.mode("errorifexists").option("header", True)
-     .option("maxRecordsPerFile", rows).csv(path))
+     .option("maxRecordsPerFile", rows).options(**KEEP_SPACE).csv(path))
     return file_row_counts(df.sparkSession, path, trimmed.schema)
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from bomwise.plans.order_jobs import replay_extracts
 from bomwise.schemas import UPLOADS
-from bomwise.streaming.uploads import reconcile_order_stream, upsert_stock_stream
+from bomwise.streaming.uploads import land_upload, reconcile_order_stream, upsert_stock_stream
 
 D = dt.date
 
 
 def _land(df, landing, name):
-    df.filter(F.col("file_name") == name).drop("file_name").coalesce(1).write.parquet(f"{landing}/file_name={name}")
+    # Several part files, as a large upload has.
+    land_upload(df.filter(F.col("file_name") == name).repartition(3), landing, name)
 
 
 def test_order_stream_restarts_without_applying_a_file_twice(spark, table, tmp_path):
