@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bomwise.llm.batches import with_keys
 from bomwise.llm.packing import pack_documents
 from bomwise.llm.quality import score_quality
 from bomwise.llm.secrets import find_secrets, mask_secrets
@@ -33,17 +34,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id. Rows without an id stay."""
-    groups = near_duplicates(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, that with the smallest id.
+
+    Rows with a repeated id or none count one by one, those without an id first.
+    """
+    rows = with_keys(docs, "doc_id", "text", docs.columns)
+    groups = near_duplicates(rows, "key")
+    copies = groups.where(F.col("key") != F.col("component_id")).select("key")
+    return rows.join(copies, "key", "left_anti").select("rest.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the text that starts earlier in the corpus."""
-    others = [name for name in docs.columns if name != "text"]
-    left = remove_repeats(docs, keep=others, whole_characters=True)
-    return _with_text(left.withColumn("text", F.col("kept").cast("string")), docs.columns)
+    """All documents, without the text that starts earlier in the corpus. A null text becomes an empty one."""
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text")).alias("others")
+    left = remove_repeats(docs.select("doc_id", "text", others), keep=["others"], whole_characters=True)
+    return _with_text(left.select("others.*", F.col("kept").cast("string").alias("text")), docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
