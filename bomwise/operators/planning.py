@@ -39,7 +39,11 @@ class ShortageRun:
         self.bom = S.normalize_bom(bom)
         self.as_totals = S.as_stock_totals(as_inventory)
         self.demand = S.open_demand(self.scope, self.products)
-        self.allocated = S.allocate_fifo(self.demand, self.as_totals)
+
+    @cached_property
+    def allocated(self) -> DataFrame:
+        """The orders with what stock covers; shared, as planning it checkpoints the ordered orders."""
+        return S.allocate_fifo(self.demand, self.as_totals)
 
     @cached_property
     def _latest(self):

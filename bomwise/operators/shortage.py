@@ -9,8 +9,8 @@ Scale notes. Orders are the large input. Their demand is linear in the net
 quantity, so every component-level aggregate is computed from orders first
 summed per product (and per report grain), never from the order x BOM fan-out;
 only :func:`explode_bom` materialises the fan-out, for callers that want it.
-The running sum of the allocation is split into per-(product, day) blocks so a
-product that holds a large share of all orders spreads over many tasks.
+The running sum of the allocation is built over ranges of orders, so a product
+(or one busy day of it) that holds a large share of all orders spreads over many tasks.
 Joins are plain equi-joins; adaptive execution chooses broadcast (behind its
 size threshold), sort-merge, or splits a skewed key at run time.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from bomwise.functions import norm_key, with_global_rank
 from bomwise.functions.numbers import DEC6, DEC38
 from bomwise.schemas import AS_LOCATIONS, NO_STOCK_TEXT
+from bomwise.session import checkpoint_dir
 
 
 def _zero_dec() -> Column:
@@ -143,28 +144,25 @@ def _urgency_rank(flag: Column) -> Column:
     return F.when(flag == "Y", 0).when(flag == "N", 1).otherwise(2)
 
 
-def running_total_before(df: DataFrame, group: Sequence[str], block: str, order: Sequence[Column],
-                         value: str, out: str) -> DataFrame:
-    """``out`` = sum of ``value`` over the rows before this one in its group.
+def running_total_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """``out`` = sum of ``value`` over the rows before this one in its group, in ``order``.
 
-    Rows are ordered by ``block`` and then ``order``. The sum is built in two
-    levels: a running sum inside each (group, block), and a running sum of
-    the block totals over the blocks of the group (one row per block). A hot
-    group is therefore spread over as many tasks as it has blocks instead of
-    landing in one. Catalyst prunes the block-total branch to the group, block
-    and value columns and aggregates it map-side, so only one row per
-    (group, block) and task is shuffled for it; the full rows move once.
+    Rows are range-partitioned by group and order, so a group of any size
+    spreads over as many tasks as it fills. Each range has its own running sum,
+    to which the totals of the group's earlier ranges are added (one row per
+    group and range). A reliable checkpoint pins the ranges for both steps.
     """
-    group = list(group)
-    prior_rows = Window.partitionBy(*group, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = df.withColumn("_before_row", F.coalesce(F.sum(value).over(prior_rows), F.lit(0)))
-    totals = inside.groupBy(*group, block).agg(F.sum(value).alias("_block_total"))
-    prior_blocks = Window.partitionBy(*group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, block,
-                            F.coalesce(F.sum("_block_total").over(prior_blocks), F.lit(0)).alias("_before_block"))
-    return (inside.join(offsets, [*group, block], "inner")
-            .withColumn(out, (F.col("_before_block") + F.col("_before_row")).cast("bigint"))
-            .drop("_before_block", "_before_row"))
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    own = ["_range", *group]
+    prior_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*own).agg(F.sum(value).alias("_total"))
+               .select(*own, F.coalesce(F.sum("_total").over(prior_ranges), F.lit(0)).alias("_before_range")))
+    prior_rows = Window.partitionBy(*own).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ranged.withColumn("_before_row", F.coalesce(F.sum(value).over(prior_rows), F.lit(0)))
+    return (inside.join(offsets, own)
+            .withColumn(out, (F.col("_before_range") + F.col("_before_row")).cast("bigint"))
+            .drop("_range", "_before_range", "_before_row"))
 
 
 def allocate_fifo(demand: DataFrame, as_totals: DataFrame) -> DataFrame:
@@ -180,9 +178,8 @@ def allocate_fifo(demand: DataFrame, as_totals: DataFrame) -> DataFrame:
     with_stock = (demand.join(totals, "pn", "left")
                   .withColumn("as_total", F.coalesce("as_total", F.lit(0)).cast("bigint"))
                   .withColumn("_urgency", _urgency_rank(F.col("urgent_flag"))))
-    order = [F.col("_urgency"), F.col("order_key"), F.col("plant_site"), F.col("customer"),
-             F.col("part_name"), F.col("car_type")]
-    ranked = running_total_before(with_stock, ["pn"], "order_date", order, "remaining_qty", "_earlier")
+    order = ["order_date", "_urgency", "order_key", "plant_site", "customer", "part_name", "car_type"]
+    ranked = running_total_before(with_stock, ["pn"], order, "remaining_qty", "_earlier")
     deducted = (F.when(F.col("as_total") <= 0, F.lit(0))
                 .otherwise(F.least(F.col("remaining_qty"),
                                    F.greatest(F.lit(0), F.col("as_total") - F.col("_earlier")))))

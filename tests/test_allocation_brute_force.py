@@ -34,8 +34,8 @@ def _brute_force(orders, stock):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_allocation_equals_brute_force(table, seed):
+@pytest.mark.parametrize("seed,days", [(1, 9), (2, 9), (3, 1)])
+def test_allocation_equals_brute_force(table, seed, days):
     rng = random.Random(seed)
     pns = ["HOT"] + [f"P{i}" for i in range(6)]
     orders = []
@@ -43,7 +43,7 @@ def test_allocation_equals_brute_force(table, seed):
         pn = "HOT" if rng.random() < 0.6 else rng.choice(pns[1:])
         qty = rng.randint(1, 50)
         dlv = rng.randint(0, 60)
-        day = D0 + dt.timedelta(days=rng.randint(0, 8))
+        day = D0 + dt.timedelta(days=rng.randrange(days))
         flag = rng.choice(["Y", "N", None, "y", " Y"])
         orders.append((f"K{rng.randint(0, 10**6):07d}-{i}", pn, qty, dlv, day, flag))
     stock = {pn: rng.randint(-20, 2000) for pn in pns if rng.random() < 0.8}
@@ -54,3 +54,11 @@ def test_allocation_equals_brute_force(table, seed):
     allocated = S.allocate_fifo(demand.repartition(7), S.as_stock_totals(as_inv))
     got = {r.order_key: (r.remaining_qty, r.deducted_qty, r.net_qty) for r in allocated.collect()}
     assert got == _brute_force(orders, stock)
+
+
+def test_a_busy_day_of_one_product_spreads_over_tasks(spark):
+    rows = spark.range(4000).selectExpr("'HOT' AS pn", "DATE'2024-11-01' AS day", "id AS k", "1L AS qty")
+    ranged = S.running_total_before(rows, ["pn"], ["day", "k"], "qty", "before")
+    assert ranged.where("before <> k").count() == 0
+    plan = ranged._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(_range" in plan and "windowspecdefinition(pn" in plan
