@@ -22,6 +22,7 @@ from bomwise.operators.search import preview
 from bomwise.operators.validate import error_report
 from bomwise.plans import settings
 from bomwise.plans.concurrency import run_side_by_side
+from bomwise.plans.order_jobs import apply_extract, written_orders
 from bomwise.plans.shortage_jobs import run_shortage_analysis
 from bomwise.schemas import STORED
 from bomwise.session import scratch_dir
@@ -72,41 +73,32 @@ def stock_sheet_unpivot(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return rows
 
 
-def upsert_history(spark: SparkSession, history: str, rows: DataFrame) -> str:
-    """Upsert rows into the stock history, rewriting only the snapshot dates they touch.
+def upsert_history(spark: SparkSession, history: str, rows: DataFrame, inventory: DataFrame) -> str:
+    """Upsert rows into the stock history, writing only the snapshot dates they touch.
 
     The touched dates' current content is read, upserted and written as a
     new version of those dates (see :mod:`bomwise.sources.history`), so the
-    write never reads or replaces the files it produces.
+    write never reads or replaces the files it produces. Dates not written
+    before are read from the stored table ``inventory``.
     """
     dates = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
-    if not dates:
-        return history
-    current = read_history(spark, history).filter(F.col("snapshot_date").isin(dates))
-    H.write_dates(ST.upsert_inventory(current, rows), history)
+    if dates:
+        current = read_history(spark, history, inventory).filter(F.col("snapshot_date").isin(dates))
+        H.write_dates(ST.upsert_inventory(current, rows), history)
     return history
 
 
-def stock_history_table(spark: SparkSession, inventory: DataFrame, history: str | None) -> str:
-    """A stock history at ``history``, created from ``inventory`` when it has none yet."""
-    path = history or scratch_dir(spark, "stock-history")
-    if not H.exists(spark, path):
-        H.write_dates(inventory.select(*ST.INVENTORY_COLUMNS), path)
-    return path
-
-
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a stock history."""
-    return H.read(spark, path)
+def read_history(spark: SparkSession, path: str, inventory: DataFrame) -> DataFrame:
+    """The current stock rows of all dates: those of ``inventory`` with the history's dates in place of its own."""
+    return H.read(spark, path, inventory)
 
 
 def stock_sheet_upsert(spark: SparkSession, tables_dir: str, history: str | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Upsert every stock sheet into the stock history; returns the whole new table."""
-    rows = stock_sheet_unpivot(spark, tables_dir, out_dir)
-    path = stock_history_table(spark, _t(spark, tables_dir, "inventory_master"), history)
-    upsert_history(spark, path, rows)
-    return read_history(spark, path)
+    rows, inventory = stock_sheet_unpivot(spark, tables_dir, out_dir), _t(spark, tables_dir, "inventory_master")
+    path = upsert_history(spark, history or scratch_dir(spark, "stock-history"), rows, inventory)
+    return read_history(spark, path, inventory)
 
 
 def stock_history_after_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,27 +187,26 @@ def product_master_update(spark: SparkSession, tables_dir: str, out_dir: str | N
 # ---------------------------------------------------------------- the day's cycle
 
 def daily_planning_run(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE,
-                       file_name: str = settings.ORDER_FILE, out_dir: str | None = None) -> DataFrame:
+                       file_name: str = settings.ORDER_FILE, out_dir: str | None = None,
+                       history: str | None = None) -> DataFrame:
     """Load the day's uploads into new table versions, then rerun the shortage analysis on them.
 
     Reconcile the order extract; add accepted products, then accepted BOM
     lines (checked against the enlarged product table); upsert the stock
     sheets. The three chains touch different tables, so they run side by
     side. Every updated table, quarantine and report is written under
-    ``out_dir``; returns the short (pkid, site) rows.
+    ``out_dir``. Give the same ``history`` every day to keep one stock history;
+    by default it lies under ``out_dir`` too. Returns the short (pkid, site) rows.
     """
     out = out_dir or scratch_dir(spark, "daily-run")
     products = _t(spark, tables_dir, "product_master")
     sites = _t(spark, tables_dir, "plant_site")
+    inventory = _t(spark, tables_dir, "inventory_master")
     codes = ST.registered_codes(sites)
 
     def orders_chain():
-        planned, counts, order_bad = O.reconcile_orders(_t(spark, tables_dir, "as_order"),
-                                                        _order_file(spark, tables_dir, file_name), products, as_of)
-        path = write_table(O.order_table(planned), f"{out}/as_order")
-        write_table(counts, f"{out}/order_counts")
-        write_table(order_bad.select("file_name", "line_no", "reason"), f"{out}/rejected_order_lines")
-        return path
+        return apply_extract(_t(spark, tables_dir, "as_order"), _order_file(spark, tables_dir, file_name), products,
+                             as_of, f"{out}/as_order")[0]
 
     def masters_chain():
         new_products, product_bad = L.load_products(read_upload(spark, tables_dir, "product_upload"), products,
@@ -234,16 +225,14 @@ def daily_planning_run(spark: SparkSession, tables_dir: str, as_of: dt.date = se
 
     def stock_chain():
         stock_rows, stock_bad = ST.unpivot_sheets(read_upload(spark, tables_dir, "stock_sheet"), codes)
-        history = stock_history_table(spark, _t(spark, tables_dir, "inventory_master"), f"{out}/inventory_master")
-        upsert_history(spark, history, stock_rows)
         write_table(stock_bad, f"{out}/rejected_stock_cells")
-        return history
+        return upsert_history(spark, history or f"{out}/inventory_master", stock_rows, inventory)
 
-    orders_path, (products_path, bom_path), history = run_side_by_side([orders_chain, masters_chain, stock_chain])
-    short, _ = run_shortage_analysis(spark.read.parquet(orders_path), spark.read.parquet(products_path),
+    orders_path, (products_path, bom_path), stock_path = run_side_by_side([orders_chain, masters_chain, stock_chain])
+    short, _ = run_shortage_analysis(written_orders(spark, orders_path), spark.read.parquet(products_path),
                                      _t(spark, tables_dir, "as_inventory_master"),
                                      spark.read.schema(STORED["bom_master"]).parquet(bom_path),
-                                     read_history(spark, history), _t(spark, tables_dir, "substitute_master"),
+                                     read_history(spark, stock_path, inventory), _t(spark, tables_dir, "substitute_master"),
                                      f"{out}/reports")
     return short
 
