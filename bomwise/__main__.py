@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from bomwise.plans import listing_jobs, order_jobs, shortage_jobs, upload_jobs
+from bomwise.plans import change_jobs, listing_jobs, order_jobs, shortage_jobs, upload_jobs
 from bomwise.session import build_session
 
-MODULES = (shortage_jobs, order_jobs, upload_jobs, listing_jobs)
+MODULES = (shortage_jobs, order_jobs, upload_jobs, listing_jobs, change_jobs)
 
 
 def jobs() -> dict:

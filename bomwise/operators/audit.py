@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bomwise.functions import norm_key, parse_decimal6
@@ -38,16 +38,17 @@ def _dup_key_rows(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         F.lit(name).alias("table_name"), F.lit("unique key").alias("rule"), "violations")
 
 
-def _rule(df: DataFrame, name: str, rule: str, violated) -> DataFrame:
-    return df.agg(F.count_if(violated).cast("bigint").alias("violations")).select(
-        F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), "violations")
+def _row_rules(df: DataFrame, name: str, rules: Mapping[str, Column]) -> DataFrame:
+    """Rows that violate each rule, all counted in one pass over the table."""
+    counts = [F.struct(F.lit(rule).alias("rule"), F.count_if(violated).cast("bigint").alias("violations")) for rule, violated in rules.items()]
+    return df.agg(F.array(*counts).alias("_rules")).select(F.lit(name).alias("table_name"), F.inline("_rules"))
 
 
 def constraint_audit(t: Mapping[str, DataFrame]) -> DataFrame:
     """Violations per (table, rule) of the declared keys, ranges, allowed values and lengths.
 
-    Each rule is a single aggregation over its table; rules with no
-    violation are dropped.
+    The rules on single rows of a table share one aggregation, each key has its
+    own; rules with no violation are dropped.
     """
     orders, products, bom = t["as_order"], t["product_master"], t["bom_master"]
     inventory, po, sites = t["inventory_master"], t["purchase_order"], t["plant_site"]
@@ -57,20 +58,20 @@ def constraint_audit(t: Mapping[str, DataFrame]) -> DataFrame:
         _dup_key_rows(orders, ["order_key"], "as_order"),
         _dup_key_rows(bom, ["parent_pn", "child_pkid"], "bom_master"),
         _dup_key_rows(inventory, ["pkid", "plant_site", "snapshot_date"], "inventory_master"),
-        _rule(orders, "as_order", "order_qty > 0", ~(F.col("order_qty") > 0)),
-        _rule(orders, "as_order", "delivered_qty >= 0", ~(F.col("delivered_qty") >= 0)),
-        _rule(orders, "as_order", "order_status",
-              F.col("order_status").isNull() | ~F.col("order_status").isin(*ORDER_STATUSES)),
-        _rule(inventory, "inventory_master", "pkid_qty >= 0", ~(F.col("pkid_qty") >= 0)),
-        _rule(bom, "bom_master", "bom_qty > 0", ~(F.col("bom_qty") > 0)),
+        _row_rules(orders, "as_order", {
+            "order_qty > 0": ~(F.col("order_qty") > 0),
+            "delivered_qty >= 0": ~(F.col("delivered_qty") >= 0),
+            "order_status": F.col("order_status").isNull() | ~F.col("order_status").isin(*ORDER_STATUSES)}),
+        _row_rules(inventory, "inventory_master", {"pkid_qty >= 0": ~(F.col("pkid_qty") >= 0)}),
+        _row_rules(bom, "bom_master", {"bom_qty > 0": ~(F.col("bom_qty") > 0)}),
+        _row_rules(po, "purchase_order", {f"length {col}": F.length(col) > limit for col, limit in
+                                          (("pkid", 50), ("po_number", 50), ("status", 50), ("supplier", 100))}),
     ]
     known = products.select(norm_key("pn").alias("_pn"), F.lit(True).alias("_known")).distinct()
     refs = (orders.select(norm_key("pn").alias("_pn")).join(known, "_pn", "left")
             .agg(F.count_if(F.col("_known").isNull()).cast("bigint").alias("violations"))
             .select(F.lit("as_order").alias("table_name"), F.lit("pn reference").alias("rule"), "violations"))
     parts.append(refs)
-    for col, limit in (("pkid", 50), ("po_number", 50), ("status", 50), ("supplier", 100)):
-        parts.append(_rule(po, "purchase_order", f"length {col}", F.length(col) > limit))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bomwise.functions import norm_key
+from bomwise.functions import norm_key, with_global_rank
 
 
 def _contains(cols: Sequence[str], term: str) -> Column:
@@ -52,14 +52,15 @@ def lookup(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 def filter_options(products: DataFrame, inventory: DataFrame) -> DataFrame:
     """Sorted distinct customers (as stored) and normalised stock sites, with their position.
 
-    Each list is one short distinct set; positions come from a window over
-    that set, partitioned by kind.
+    The two lists are ranked as one, over ranges of values, and each then
+    counts from its own first position.
     """
     customers = products.select(F.lit("customer").alias("kind"), F.col("customer").alias("value"))
     sites = inventory.select(F.lit("site").alias("kind"), norm_key("plant_site").alias("value"))
     values = customers.unionByName(sites).dropna().distinct()
-    pos = F.row_number().over(Window.partitionBy("kind").orderBy("value"))
-    return values.withColumn("pos", pos.cast("bigint"))
+    ranked = with_global_rank(values, ["kind", "value"], "_rank")
+    first = ranked.groupBy("kind").agg(F.min("_rank").alias("_first"))
+    return ranked.join(first, "kind").select("kind", "value", (F.col("_rank") - F.col("_first") + 1).alias("pos"))
 
 
 def products_without_bom(products: DataFrame, bom: DataFrame, customers: Sequence[str] | None = None,
