@@ -32,6 +32,8 @@ from bomwise.llm.tokens import vocabulary_path
 
 # Edges of chunk lattices kept per Python worker before the memory is started anew.
 KEPT_EDGES = 3_000_000
+# Text bytes drawn, and bytes of ids decoded, at a time. Drawing needs about ninety times as much memory.
+DRAWN_BYTES, DECODED_BYTES = 2 << 20, 4 << 20
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -49,6 +51,7 @@ class PieceSampler:
     A node is a place between characters; nodes of all chunks are numbered in
     one row. Each edge into a node has a piece, the node it comes from, and the
     node's number plus the cumulated probability of its edges up to this one.
+    ``_first`` has each node's first edge, or -1 for the first node of a chunk.
     """
 
     def __init__(self, path: str, sharpness: float = 1.0):
@@ -81,7 +84,7 @@ class PieceSampler:
 
     def _forget(self) -> None:
         self._chunks: dict[str, int] = {}
-        self._cumulated, self._ids, self._from = array("d"), array("i"), array("i")
+        self._cumulated, self._ids, self._from, self._first = array("d"), array("i"), array("i"), array("i")
         self._nodes = 0
 
     def _learn(self, chunk: str) -> int:
@@ -192,6 +195,15 @@ class PieceSampler:
         self._chunks.update(zip(plain, (first + sizes + np.arange(len(plain)) + self._nodes).tolist(), strict=True))
         self._nodes += len(reach)
 
+    def _index(self, edges: int) -> None:
+        """Add the first edges of all nodes that came with the edges from number ``edges`` on."""
+        old = len(self._first)
+        into = np.ceil(np.frombuffer(self._cumulated, np.float64, offset=8 * edges)).astype(np.int64) - 1 - old
+        new = np.flatnonzero(np.concatenate([[True], into[1:] != into[:-1]]))
+        first = np.full(self._nodes - old, -1, np.int32)
+        first[into[new]] = new + edges
+        self._first.frombytes(first.tobytes())
+
     def sample(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in one array, and where each text starts (one entry more than texts)."""
         if len(self._ids) > KEPT_EDGES:
@@ -201,16 +213,17 @@ class PieceSampler:
             found = self._chunk.findall(" " + text) if text else []
             counts.append(len(found))
             chunks += found
+        edges = len(self._ids)
         self._learn_all([chunk for chunk in dict.fromkeys(chunks) if chunk not in self._chunks])
+        if len(self._ids) > edges:
+            self._index(edges)
+        if not chunks:
+            return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         node, counts = np.fromiter(map(self._chunks.__getitem__, chunks), np.int64, len(chunks)), np.array(counts, np.int64)
-        # The first node of a chunk is the one no edge leads to.
-        cumulated, ids, origin = np.array(self._cumulated), np.array(self._ids), np.array(self._from)
+        cumulated = np.frombuffer(self._cumulated, np.float64)
+        ids, origin, first = (np.frombuffer(column, np.int32) for column in (self._ids, self._from, self._first))
         place = np.arange(len(node)) - np.repeat(np.cumsum(counts) - counts, counts)
         key = np.repeat(keys.view(np.uint64), counts) + place.astype(np.uint64) * _MIX[1]
-        into = np.ceil(cumulated).astype(np.int64) - 1
-        new = np.flatnonzero(np.concatenate([[True], into[1:] != into[:-1]])) if len(into) else into
-        first = np.full(self._nodes + 1, -1)
-        first[into[new]] = new
         active, drawn, steps = np.arange(len(node)), [], 0
         length = np.zeros(len(node), np.int64)
         while len(active):
@@ -255,7 +268,7 @@ def sample_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(model_path, sharpness)
-        for batch in by_size(batches, 0, 8 << 20):
+        for batch in by_size(batches, 0, DRAWN_BYTES):
             texts = [text or "" for text in batch.column(0).to_pylist()]
             ids, bounds = sampler.sample(texts, batch.column(1).to_numpy(zero_copy_only=False))
             parts = [ids[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
@@ -274,7 +287,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, ids_col: str = "ids", tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(model_path, 1.0)
-        for batch in by_size(batches, at):
+        for batch in by_size(batches, at, DECODED_BYTES):
             parts = [part or b"" for part in batch.column(at).to_pylist()]
             bounds = np.concatenate([[0], np.cumsum([len(part) // 4 for part in parts])]).astype(np.int64)
             texts = sampler.decode(np.frombuffer(b"".join(parts), "<u4"), bounds)
