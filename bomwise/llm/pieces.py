@@ -32,8 +32,10 @@ from bomwise.llm.tokens import vocabulary_path
 
 # Edges of chunk lattices kept per Python worker before the memory is started anew.
 KEPT_EDGES = 3_000_000
-# Text bytes drawn, and bytes of ids decoded, at a time. Drawing needs about ninety times as much memory.
-DRAWN_BYTES, DECODED_BYTES = 2 << 20, 4 << 20
+# Text bytes drawn, and bytes of ids decoded, at a time. Drawing needs about eighty times as much memory.
+DRAWN_BYTES, DECODED_BYTES = 1 << 20, 4 << 20
+# Chunks whose lattices are built at a time.
+LEARNT_CHUNKS = 5000
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
@@ -214,7 +216,9 @@ class PieceSampler:
             counts.append(len(found))
             chunks += found
         edges = len(self._ids)
-        self._learn_all([chunk for chunk in dict.fromkeys(chunks) if chunk not in self._chunks])
+        unseen = [chunk for chunk in dict.fromkeys(chunks) if chunk not in self._chunks]
+        for k in range(0, len(unseen), LEARNT_CHUNKS):
+            self._learn_all(unseen[k:k + LEARNT_CHUNKS])
         if len(self._ids) > edges:
             self._index(edges)
         if not chunks:
