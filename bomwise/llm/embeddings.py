@@ -26,6 +26,9 @@ NEIGHBOURS = 8
 TABLES = 16
 ROUNDS = 1
 BLOCK = 1024
+# Rows compared with each other at a time, and planes that order them.
+STRETCH = 256
+PLANES = 60
 AUDITED = 256
 MIN_RECALL = 0.98
 _PAIRS = "id long, other long, cosine double"
@@ -38,18 +41,26 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Rows of each run of equal values in the first ``keys`` columns, whatever batches they come in."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+def _runs(batch: pa.RecordBatch, keys: int) -> Iterator[pa.RecordBatch]:
+    """The batch cut where a value in its first ``keys`` columns changes."""
+    if batch.num_rows:
         columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(keys)]
         new = np.any([column[1:] != column[:-1] for column in columns], axis=0)
         edges = [0, *(np.flatnonzero(new) + 1).tolist(), batch.num_rows]
         for a, b in zip(edges[:-1], edges[1:], strict=True):
-            part = batch.slice(a, b - a)
-            if held and any(held[0].column(k)[0] != part.column(k)[0] for k in range(keys)):
+            yield batch.slice(a, b - a)
+
+
+def _differ(one: pa.RecordBatch, other: pa.RecordBatch, keys: int) -> bool:
+    return any(one.column(k)[0] != other.column(k)[0] for k in range(keys))
+
+
+def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Rows of each run of equal values in the first ``keys`` columns, whatever batches they come in."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for part in _runs(batch, keys):
+            if held and _differ(held[0], part, keys):
                 yield pa.Table.from_batches(held)
                 held = []
             held.append(part)
@@ -57,6 +68,26 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], keys: int, size: int = STRETCH) -> Iterator[pa.RecordBatch]:
+    """Runs of equal values in the first ``keys`` columns, in stretches of ``size`` rows that overlap by half.
+
+    No more than a stretch and a batch are held, however long the run.
+    """
+    held, seen = None, 0
+    for batch in batches:
+        for part in _runs(batch, keys):
+            if held is not None and _differ(held, part, keys):
+                if held.num_rows > seen:
+                    yield held
+                held, seen = None, 0
+            held = part if held is None else pa.concat_batches([held, part])
+            while held.num_rows >= size:
+                yield held.slice(0, size)
+                held, seen = held.slice(size // 2), size - size // 2
+    if held is not None and held.num_rows > seen:
+        yield held
+
+
 def _best(ids: np.ndarray, cosines: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """For each row of a block of cosines, its ``count`` best others, itself left out."""
     cosines = np.where(ids[:, None] == others[None, :], -2.0, cosines)
@@ -88,8 +119,14 @@ def _keep_best(pairs: DataFrame, count: int) -> DataFrame:
     return pairs.groupBy("id", "other").agg(F.max("cosine").alias("cosine")).withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
 
 
-def projected_neighbours(vectors: DataFrame, bits: int, tables: range, count: int) -> DataFrame:
-    """Best pairs among vectors that lie on the same sides of random planes, for each of several sets of planes."""
+def projected_neighbours(vectors: DataFrame, tables: range, count: int) -> DataFrame:
+    """Best pairs among vectors that lie on the same sides of random planes, for each of several sets of planes.
+
+    Rows are ordered by their sides of one plane after the other, and those
+    close in this order are compared. Where many vectors agree on the first
+    planes, later ones part them. Ranges of the order make the partitions, so
+    vectors on the same sides of all planes spread over tasks as well.
+    """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dims = batch.column(1).value_lengths().to_numpy()
@@ -97,22 +134,20 @@ def projected_neighbours(vectors: DataFrame, bits: int, tables: range, count: in
                 own = batch.filter(pa.array(dims == dim))
                 unit = _unit(own.column(1))
                 for table in tables:
-                    planes = np.random.default_rng([dim, table]).standard_normal((dim, bits + 1))
-                    sides = unit @ planes
-                    code = (sides[:, :bits] > 0) @ (1 << np.arange(bits)) + (dim << 40)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), table)), pa.array(code), pa.array(sides[:, bits]), *own.columns],
-                                                     ["table", "code", "side", "id", "vector"])
+                    planes = np.random.default_rng([dim, table]).standard_normal((dim, PLANES))
+                    code = (unit @ planes > 0) @ (1 << np.arange(PLANES)[::-1])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), table)), pa.array(np.full(len(own), dim)), pa.array(code), *own.columns],
+                                                     ["table", "dim", "code", "id", "vector"])
 
-    def compare(group: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        ids, unit = group["id"].to_numpy(), _unit(group["vector"].combine_chunks())
-        # Rows come ordered by one more projection; long groups are compared in overlapping stretches.
-        for start in range(0, max(1, len(ids) - 64), 64):
-            part = slice(start, start + 128)
-            yield _best(ids[part], unit[part] @ unit[part].T, ids[part], count)
+    order = ["table", "dim", "code", "id"]
+    placed = vectors.mapInArrow(place, f"table long, dim long, code long, {_schema(vectors)}")
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(lambda batches: _batched(_compared(part, count) for part in _stretches(batches, 2)), _PAIRS)
 
-    placed = vectors.mapInArrow(place, f"table long, code long, side double, {_schema(vectors)}")
-    ordered = placed.repartition("table", "code").sortWithinPartitions("table", "code", "side", "id")
-    return ordered.mapInArrow(lambda batches: _batched(pair for group in _groups(batches, 2) for pair in compare(group)), _PAIRS)
+
+def _compared(part: pa.RecordBatch, count: int) -> tuple[np.ndarray, ...]:
+    ids, unit = part["id"].to_numpy(), _unit(part["vector"])
+    return _best(ids, unit @ unit.T, ids, count)
 
 
 def _schema(vectors: DataFrame) -> str:
@@ -124,16 +159,9 @@ def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, count: int) -
     lists = graph.select(F.col("id").alias("centre"), F.col("other").alias("id")).union(graph.select(F.col("other").alias("centre"), "id"))
     lists = lists.distinct().join(vectors, "id")
 
-    def compare(group: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-        ids, rows = group["id"].to_numpy(), group["vector"].combine_chunks()
-        unit = _unit(rows)
-        # The lists of a vector that very many others list are compared in stretches.
-        for start in range(0, len(ids), 128):
-            part = slice(start, start + 128)
-            yield _best(ids[part], unit[part] @ unit[part].T, ids[part], count)
-
-    by_centre = lists.select("centre", "id", "vector").repartition("centre").sortWithinPartitions("centre", "id")
-    return by_centre.mapInArrow(lambda batches: _batched(pair for group in _groups(batches, 1) for pair in compare(group)), _PAIRS)
+    # The lists of a vector that very many others list spread over tasks, too.
+    by_centre = lists.select("centre", "id", "vector").repartitionByRange("centre", "id").sortWithinPartitions("centre", "id")
+    return by_centre.mapInArrow(lambda batches: _batched(_compared(part, count) for part in _stretches(batches, 1)), _PAIRS)
 
 
 def count_links(members: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
@@ -218,11 +246,10 @@ def link_embeddings(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     sound = F.coalesce(sound, F.lit(False))
     distinct = rows.where(sound).groupBy("vector").agg(F.min("vec").alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct.select(F.xxhash64("vector", "first").alias("id"), "vector", "first", "copies"), "vectors")
-    vectors, total = distinct.select("id", "vector"), distinct.count()
-    bits = max(1, int(np.log2(max(total, 2) / 48)) + 1)
+    vectors = distinct.select("id", "vector")
     graph, roots = None, None
     for attempt in range(4):
-        new = projected_neighbours(vectors, bits, range(attempt * tables, (attempt + 1) * tables), neighbours)
+        new = projected_neighbours(vectors, range(attempt * tables, (attempt + 1) * tables), neighbours)
         graph = stored(_keep_best(new if graph is None else graph.union(new), neighbours), "neighbours")
         for _ in range(rounds):
             graph = stored(_keep_best(graph.union(neighbours_of_neighbours(graph, vectors, neighbours)), neighbours), "neighbours")
