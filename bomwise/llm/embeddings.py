@@ -2,10 +2,10 @@
 
 A neighbour graph starts from vectors that random projections put side by side
 and is refined by joins with the neighbours of neighbours, each vector keeping
-its best few. Links at or above the threshold then make components. Where lists
-are too short to hold all links of a vector, they are enlarged to the whole
-component, which is compared block by block, so links are counted, never listed
-pair by pair. An audit compares some vectors with all rows; while it finds too
+its best few. Links at or above the threshold then make components. A vector
+whose list is full of links searches again outside its component, so dense
+groups that link to each other are joined. Each component is then compared
+block by block, so links are counted, never listed pair by pair. An audit compares some vectors with all rows; while it finds too
 many links missing, the graph gets more projections.
 """
 
@@ -88,13 +88,14 @@ def _stretches(batches: Iterator[pa.RecordBatch], keys: int, size: int = STRETCH
         yield held
 
 
-def _best(ids: np.ndarray, cosines: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """For each row of a block of cosines, its ``count`` best others, itself left out."""
-    cosines = np.where(ids[:, None] == others[None, :], -2.0, cosines)
-    count = min(count, len(others))
+def _best(part: pa.RecordBatch, count: int) -> tuple[np.ndarray, ...]:
+    """For each row, its ``count`` best others among those with another root."""
+    ids, roots, unit = part["id"].to_numpy(), part["root"].to_numpy(), _unit(part["vector"])
+    cosines = np.where(roots[:, None] == roots[None, :], -2.0, unit @ unit.T)
+    count = min(count, len(ids))
     top = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
     found = np.take_along_axis(cosines, top, axis=1).ravel()
-    a, b = np.repeat(ids, count), others[top].ravel()
+    a, b = np.repeat(ids, count), ids[top].ravel()
     return a[found > -2], b[found > -2], found[found > -2]
 
 
@@ -122,6 +123,7 @@ def _keep_best(pairs: DataFrame, count: int) -> DataFrame:
 def projected_neighbours(vectors: DataFrame, tables: range, count: int) -> DataFrame:
     """Best pairs among vectors that lie on the same sides of random planes, for each of several sets of planes.
 
+    ``vectors`` has ``id``, ``root`` and ``vector``; those with one root are not paired.
     Rows are ordered by their sides of one plane after the other, and those
     close in this order are compared. Where many vectors agree on the first
     planes, later ones part them. Ranges of the order make the partitions, so
@@ -129,29 +131,24 @@ def projected_neighbours(vectors: DataFrame, tables: range, count: int) -> DataF
     """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dims = batch.column(1).value_lengths().to_numpy()
+            dims = batch.column(2).value_lengths().to_numpy()
             for dim in np.unique(dims).tolist():
                 own = batch.filter(pa.array(dims == dim))
-                unit = _unit(own.column(1))
+                unit = _unit(own.column(2))
                 for table in tables:
                     planes = np.random.default_rng([dim, table]).standard_normal((dim, PLANES))
                     code = (unit @ planes > 0) @ (1 << np.arange(PLANES)[::-1])
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), table)), pa.array(np.full(len(own), dim)), pa.array(code), *own.columns],
-                                                     ["table", "dim", "code", "id", "vector"])
+                                                     ["table", "dim", "code", "id", "root", "vector"])
 
     order = ["table", "dim", "code", "id"]
     placed = vectors.mapInArrow(place, f"table long, dim long, code long, {_schema(vectors)}")
     ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(lambda batches: _batched(_compared(part, count) for part in _stretches(batches, 2)), _PAIRS)
-
-
-def _compared(part: pa.RecordBatch, count: int) -> tuple[np.ndarray, ...]:
-    ids, unit = part["id"].to_numpy(), _unit(part["vector"])
-    return _best(ids, unit @ unit.T, ids, count)
+    return ordered.mapInArrow(lambda batches: _batched(_best(part, count) for part in _stretches(batches, 2)), _PAIRS)
 
 
 def _schema(vectors: DataFrame) -> str:
-    return f"id long, vector {vectors.schema['vector'].dataType.simpleString()}"
+    return f"id long, root long, vector {vectors.schema['vector'].dataType.simpleString()}"
 
 
 def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
@@ -160,8 +157,38 @@ def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, count: int) -
     lists = lists.distinct().join(vectors, "id")
 
     # The lists of a vector that very many others list spread over tasks, too.
-    by_centre = lists.select("centre", "id", "vector").repartitionByRange("centre", "id").sortWithinPartitions("centre", "id")
-    return by_centre.mapInArrow(lambda batches: _batched(_compared(part, count) for part in _stretches(batches, 1)), _PAIRS)
+    by_centre = lists.select("centre", "id", "root", "vector").repartitionByRange("centre", "id").sortWithinPartitions("centre", "id")
+    return by_centre.mapInArrow(lambda batches: _batched(_best(part, count) for part in _stretches(batches, 1)), _PAIRS)
+
+
+def neighbour_lists(vectors: DataFrame, tables: range, count: int, rounds: int) -> DataFrame:
+    """The ``count`` best others with another root that projections and ``rounds`` of joins find for each vector."""
+    graph = stored(_keep_best(projected_neighbours(vectors, tables, count), count), "neighbours")
+    for _ in range(rounds):
+        graph = stored(_keep_best(graph.union(neighbours_of_neighbours(graph, vectors, count)), count), "neighbours")
+    return graph
+
+
+def _with_roots(vectors: DataFrame, roots: DataFrame) -> DataFrame:
+    return vectors.join(roots, F.col("id") == F.col("node"), "left").select("id", F.coalesce("root", "id").alias("root"), "vector")
+
+
+def merge_linked(vectors: DataFrame, roots: DataFrame | None, threshold: float, count: int, tables: range, rounds: int) -> DataFrame:
+    """Components (``node``, ``root``) after joining those of ``roots`` between which links are found.
+
+    A list full of links may hide more of them. Its vector then looks for
+    neighbours outside its component, until no list is full. Each time, every
+    component with such a vector has grown by another, so few passes are needed.
+    """
+    rest = vectors.select("id", F.col("id").alias("root"), "vector") if roots is None else _with_roots(vectors, roots)
+    while True:
+        links = neighbour_lists(rest, tables, count, rounds).where(F.col("cosine") >= threshold)
+        pairs = links.select("id", "other")
+        roots = connected_components(pairs if roots is None else pairs.union(roots))
+        full = links.groupBy("id").count().where(F.col("count") >= count).select("id")
+        rest = stored(_with_roots(vectors.join(full, "id"), roots), "full-lists")
+        if rest.select("root").distinct().limit(2).count() < 2:
+            return roots
 
 
 def count_links(members: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
@@ -247,13 +274,9 @@ def link_embeddings(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     distinct = rows.where(sound).groupBy("vector").agg(F.min("vec").alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct.select(F.xxhash64("vector", "first").alias("id"), "vector", "first", "copies"), "vectors")
     vectors = distinct.select("id", "vector")
-    graph, roots = None, None
+    roots = None
     for attempt in range(4):
-        new = projected_neighbours(vectors, range(attempt * tables, (attempt + 1) * tables), neighbours)
-        graph = stored(_keep_best(new if graph is None else graph.union(new), neighbours), "neighbours")
-        for _ in range(rounds):
-            graph = stored(_keep_best(graph.union(neighbours_of_neighbours(graph, vectors, neighbours)), neighbours), "neighbours")
-        roots = connected_components(graph.where(F.col("cosine") >= threshold).select("id", "other"))
+        roots = merge_linked(vectors, roots, threshold, neighbours, range(attempt * tables, (attempt + 1) * tables), rounds)
         if audit_recall(vectors, roots, threshold) >= min_recall:
             break
     linked = roots.select(F.col("node").alias("id"), "root").union(roots.select(F.col("root").alias("id"), "root").distinct())
