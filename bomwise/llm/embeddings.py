@@ -23,14 +23,16 @@ from bomwise.llm.components import connected_components
 
 THRESHOLD = 0.9
 NEIGHBOURS = 8
-TABLES = 16
-ROUNDS = 1
 BLOCK = 1024
 # Rows compared with each other at a time, and planes that order them.
 STRETCH = 256
 PLANES = 60
-AUDITED = 256
+ATTEMPTS = 6
 MIN_RECALL = 0.98
+# Vectors audited at first and at most, and how many of them should have links.
+AUDITED = 1000
+MOST_AUDITED = 16_000
+LINKED = 200
 _PAIRS = "id long, other long, cosine double"
 
 
@@ -161,19 +163,30 @@ def neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, count: int) -
     return by_centre.mapInArrow(lambda batches: _batched(_best(part, count) for part in _stretches(batches, 1)), _PAIRS)
 
 
-def neighbour_lists(vectors: DataFrame, tables: range, count: int, rounds: int) -> DataFrame:
-    """The ``count`` best others with another root that projections and ``rounds`` of joins find for each vector."""
-    graph = stored(_keep_best(projected_neighbours(vectors, tables, count), count), "neighbours")
-    for _ in range(rounds):
+def tables_needed(total: int, threshold: float, missed: float) -> int:
+    """Sets of planes after which two of ``total`` vectors that just link have been compared, but for a share ``missed``."""
+    # As many planes must agree as leave half a stretch of evenly spread vectors.
+    planes = max(0.0, np.log2(max(total, 1) / (STRETCH // 2)))
+    together = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** planes
+    return 1 if together >= 1 else max(2, int(np.ceil(np.log(missed) / np.log1p(-together))))
+
+
+def neighbour_lists(vectors: DataFrame, tables: range, count: int, threshold: float) -> DataFrame:
+    """The ``count`` best others with another root found for each vector, joined until hardly a link is new."""
+    graph, listed = stored(_keep_best(projected_neighbours(vectors, tables, count), count), "neighbours"), None
+    while True:
+        links = graph.where(F.col("cosine") >= threshold).count()
+        if not links or (listed is not None and links <= 1.001 * listed):
+            return graph
+        listed = links
         graph = stored(_keep_best(graph.union(neighbours_of_neighbours(graph, vectors, count)), count), "neighbours")
-    return graph
 
 
 def _with_roots(vectors: DataFrame, roots: DataFrame) -> DataFrame:
     return vectors.join(roots, F.col("id") == F.col("node"), "left").select("id", F.coalesce("root", "id").alias("root"), "vector")
 
 
-def merge_linked(vectors: DataFrame, roots: DataFrame | None, threshold: float, count: int, tables: range, rounds: int) -> DataFrame:
+def merge_linked(vectors: DataFrame, roots: DataFrame | None, threshold: float, count: int, tables: range) -> DataFrame:
     """Components (``node``, ``root``) after joining those of ``roots`` between which links are found.
 
     A list full of links may hide more of them. Its vector then looks for
@@ -182,7 +195,7 @@ def merge_linked(vectors: DataFrame, roots: DataFrame | None, threshold: float,
     """
     rest = vectors.select("id", F.col("id").alias("root"), "vector") if roots is None else _with_roots(vectors, roots)
     while True:
-        links = neighbour_lists(rest, tables, count, rounds).where(F.col("cosine") >= threshold)
+        links = neighbour_lists(rest, tables, count, threshold).where(F.col("cosine") >= threshold)
         pairs = links.select("id", "other")
         roots = connected_components(pairs if roots is None else pairs.union(roots))
         full = links.groupBy("id").count().where(F.col("count") >= count).select("id")
@@ -228,45 +241,52 @@ def count_links(members: DataFrame, threshold: float, block: int = BLOCK) -> Dat
 
 
 def audit_recall(vectors: DataFrame, roots: DataFrame, threshold: float, audited: int = AUDITED) -> float:
-    """Share of the links of up to ``audited`` linked or unlinked vectors that lie within components.
+    """Mean share of a vector's links that lie within its component, over audited vectors that have links.
 
-    The chosen vectors are compared with every row; only they go to the executors as a whole.
+    The chosen vectors are compared with every row; only they go to the
+    executors as a whole. While too few of them have links, more are chosen.
+    Without any link there is nothing to miss.
     """
-    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(audited).join(roots, F.col("id") == F.col("node"), "left")
-    chosen = chosen.select("id", "vector", F.coalesce("root", "id").alias("root")).collect()
-    if not chosen:
+    placed = _with_roots(vectors, roots)
+    chosen = placed.orderBy(F.xxhash64("id"), "id").limit(audited).toArrow().combine_chunks()
+    if not chosen.num_rows:
         return 1.0
-    ids, own = np.array([row["id"] for row in chosen]), np.array([row["root"] for row in chosen])
-    dims = np.array([len(row["vector"]) for row in chosen])
-    units = {dim: _unit(pa.array([row["vector"] for row in chosen if len(row["vector"]) == dim])) for dim in np.unique(dims).tolist()}
+    ids, own, rows = chosen["id"].to_numpy(), chosen["root"].to_numpy(), chosen["vector"].combine_chunks()
+    dims = rows.value_lengths().to_numpy()
+    units = {dim: _unit(rows.filter(pa.array(dims == dim))) for dim in np.unique(dims).tolist()}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = found = 0
-        for batch in batches:
-            sizes = batch.column(1).value_lengths().to_numpy()
+        links, found = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+        step = max(1, 4_000_000 // len(ids))
+        for batch in (whole.slice(k, step) for whole in batches for k in range(0, whole.num_rows, step)):
+            sizes = batch.column(2).value_lengths().to_numpy()
             for dim, unit in units.items():
-                part = batch.filter(pa.array(sizes == dim))
+                part, mine = batch.filter(pa.array(sizes == dim)), dims == dim
                 if part.num_rows:
-                    linked = unit @ _unit(part.column(1)).T >= threshold
-                    linked &= ids[dims == dim][:, None] != part.column(0).to_numpy()[None, :]
-                    links += int(linked.sum())
-                    found += int((linked & (own[dims == dim][:, None] == part.column(2).to_numpy()[None, :])).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([links]), pa.array([found])], ["links", "found"])
+                    linked = unit @ _unit(part.column(2)).T >= threshold
+                    linked &= ids[mine][:, None] != part.column(0).to_numpy()[None, :]
+                    links[mine] += linked.sum(axis=1)
+                    found[mine] += (linked & (own[mine][:, None] == part.column(1).to_numpy()[None, :])).sum(axis=1)
+        some = links > 0
+        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(found[some])], ["id", "links", "found"])
 
-    placed = vectors.join(roots, F.col("id") == F.col("node"), "left").select("id", "vector", F.coalesce("root", "id").alias("root"))
-    total = placed.mapInArrow(compare, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return total[1] / total[0] if total[0] else 1.0
+    each = placed.mapInArrow(compare, "id long, links long, found long").groupBy("id").agg((F.sum("found") / F.sum("links")).alias("share"))
+    linked, recall = each.agg(F.count("*"), F.avg("share")).first()
+    if linked < LINKED and len(ids) == audited < MOST_AUDITED:
+        return audit_recall(vectors, roots, threshold, min(4 * audited, MOST_AUDITED))
+    return recall if linked else 1.0
 
 
 def link_embeddings(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = THRESHOLD,
-                    neighbours: int = NEIGHBOURS, tables: int = TABLES, rounds: int = ROUNDS, min_recall: float = MIN_RECALL) -> DataFrame:
+                    neighbours: int = NEIGHBOURS, min_recall: float = MIN_RECALL) -> DataFrame:
     """Every row's id with ``n_links``, ``component_id`` and ``kept`` (whether it is its component's smallest id).
 
     Rows link if their cosine is at least ``threshold``, whatever other columns
     say. Vectors that are null, empty, zero or hold null or non-finite numbers
     link with nothing, nor do vectors of different lengths. Equal vectors are
     compared once and counted as often as they occur. A null id is no smallest
-    id unless it is alone; an empty table stays empty.
+    id unless it is alone; an empty table stays empty. An audit that still finds
+    less than ``min_recall`` of the links after several attempts is an error.
     """
     rows = table.select(F.col(id_col).alias("vec"), F.col(vector_col).alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
@@ -274,11 +294,14 @@ def link_embeddings(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     distinct = rows.where(sound).groupBy("vector").agg(F.min("vec").alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct.select(F.xxhash64("vector", "first").alias("id"), "vector", "first", "copies"), "vectors")
     vectors = distinct.select("id", "vector")
-    roots = None
-    for attempt in range(4):
-        roots = merge_linked(vectors, roots, threshold, neighbours, range(attempt * tables, (attempt + 1) * tables), rounds)
-        if audit_recall(vectors, roots, threshold) >= min_recall:
+    tables, roots = tables_needed(vectors.count(), threshold, (1 - min_recall) / 2), None
+    for attempt in range(ATTEMPTS):
+        roots = merge_linked(vectors, roots, threshold, neighbours, range(attempt * tables, (attempt + 1) * tables))
+        recall = audit_recall(vectors, roots, threshold)
+        if recall >= min_recall:
             break
+    else:
+        raise RuntimeError(f"only {recall:.4f} of the links were found, less than {min_recall}")
     linked = roots.select(F.col("node").alias("id"), "root").union(roots.select(F.col("root").alias("id"), "root").distinct())
     members = stored(distinct.join(linked, "id"), "members")
     names = members.groupBy("root").agg(F.min("first").alias("component"))
