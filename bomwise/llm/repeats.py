@@ -22,6 +22,8 @@ from bomwise.llm.batches import by_size, stored
 
 # Symbols worked on at a time, few enough for the processor's cache.
 PART = 1 << 17
+# Blocks of one lead that are compared in one task; more are cut into slices.
+SLICE = 10_000
 _STEP = np.uint64(0xD1342543DE82EF95)
 _BACK = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -149,6 +151,23 @@ def _known_copies(key: np.ndarray, place: np.ndarray, found: Blocks, within: boo
     return known
 
 
+def in_slices(blocks: DataFrame, size: int) -> DataFrame:
+    """Blocks whose ``lead`` has no more than about ``size`` of them; any two that shared a lead still share one.
+
+    Blocks of a more frequent lead are cut into slices of half that size. Each
+    two slices get a new lead, so they are compared in a task of their own.
+    """
+    slices = F.ceil(2 * F.col("count") / size).cast("int")
+    frequent = blocks.groupBy("lead").count().where(F.col("count") > size).select("lead", slices.alias("slices"))
+    own = F.pmod(F.xxhash64("key", "start"), F.col("slices")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("slices") - 1), lambda other: other != F.col("own"))
+    leads = F.transform(others, lambda other: F.xxhash64("lead", F.least("own", other), F.greatest("own", other)))
+    # At most one lead for every ``size`` blocks is frequent, so contents stay where they are.
+    dealt = blocks.join(F.broadcast(frequent), "lead", "left").withColumn("own", own)
+    dealt = dealt.withColumn("new", F.explode(F.when(F.col("slices").isNull(), F.array("lead")).otherwise(leads)))
+    return dealt.select("key", "start", F.col("new").alias("lead"), "content")
+
+
 def repeated_windows(texts: DataFrame, symbols: Callable, contents_of: Callable, length: int, lead: int, within: bool,
                      resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Windows that occur earlier, as rows (``key``, ``start``, ``windows``): that many from ``start`` on.
@@ -157,7 +176,8 @@ def repeated_windows(texts: DataFrame, symbols: Callable, contents_of: Callable,
     of texts as 64-bit numbers, ``contents_of`` as they go to ``resolve``. Earlier means in a text with a
     smaller key or, if ``within``, also before in the same text. A block equal
     to an earlier one is a repeat as a whole. Where blocks share a lead and are
-    not equal, ``resolve`` gets their contents and gives the repeats among them.
+    not equal, ``resolve`` gets their contents and gives the repeats among them,
+    a few thousand blocks of a lead at a time.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 1, 4 << 20):
@@ -197,7 +217,7 @@ def repeated_windows(texts: DataFrame, symbols: Callable, contents_of: Callable,
     details = texts.select("key", "text").join(details, "key").select("key", "text", "blocks")
     details = stored(details.mapInArrow(contents, "key long, start long, lead long, content binary"), "block-contents")
     copies = marked.where("copy").select("key", F.shiftright("place", 16).alias("start"), F.col("place").bitwiseAND(0xFFFF).alias("windows"))
-    return copies.unionByName(resolve(details))
+    return copies.unionByName(resolve(in_slices(details, SLICE)))
 
 
 def covered(bounds: np.ndarray, spans: pa.ListArray, length: int) -> np.ndarray:
@@ -212,5 +232,5 @@ def covered(bounds: np.ndarray, spans: pa.ListArray, length: int) -> np.ndarray:
 
 def with_spans(texts: DataFrame, repeats: DataFrame) -> DataFrame:
     """All texts with their repeated windows in a list column ``spans``, empty where there are none."""
-    spans = repeats.groupBy("key").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    spans = repeats.groupBy("key").agg(F.collect_set(F.struct("start", "windows")).alias("spans"))
     return texts.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:long,windows:long>>")))
