@@ -3,7 +3,8 @@
 Text made of words needs few tokens for its characters. Random strings such as
 keys and passwords need many, so a long run of key characters with few
 characters for each token is reported, unless it has the form of a known
-digest or identifier. Assignments, cloud access keys and long hexadecimal runs
+digest or identifier. Where words are joined to such a string, as in a path,
+the string alone is. Assignments, cloud access keys and long hexadecimal runs
 are reported by pattern, whatever their tokens.
 """
 
@@ -26,6 +27,8 @@ from bomwise.llm.tokens import vocabulary_path
 KINDS = ("assign", "access", "hex", "random")
 MIN_VALUE = 6
 MIN_RANDOM = 20
+# Letters between separators, as in a/b/c, need many tokens too; random strings have longer parts.
+MIN_PART = 8
 MAX_CHARS_PER_TOKEN = 2.2
 MASK = "[secret]"
 
@@ -36,6 +39,8 @@ _RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
 # Hexadecimal digests of 128, 160, 224, 256, 384 and 512 bits, UUIDs, and numbers with separators.
 _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)")
+# What lies between separators; a UUID is one part.
+_PART = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])|[A-Za-z0-9]+")
 # The split pattern that belongs to the vocabulary.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -49,11 +54,36 @@ def _encoding(path: str):
     return tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _many_tokens(run: str, encoding, max_chars_per_token: float) -> bool:
+    return not _KNOWN.fullmatch(run) and len(run) < max_chars_per_token * len(encoding.encode_ordinary(run))
+
+
 def looks_random(run: str, encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> bool:
     """Whether a run of key characters is no known digest or identifier and needs many tokens."""
-    mixed = any(c.isdigit() for c in run) and any(c.isalpha() for c in run)
-    return (mixed and not _KNOWN.fullmatch(run)
-            and len(run) < max_chars_per_token * len(encoding.encode_ordinary(run)))
+    letters, digits = any(c.isalpha() for c in run), any(c.isdigit() for c in run)
+    # The access pattern reports keys of letters alone.
+    tested = letters and (digits or (_long_part(run) and not _ACCESS.fullmatch(run)))
+    return tested and _many_tokens(run, encoding, max_chars_per_token)
+
+
+def _long_part(run: str) -> bool:
+    return any(len(part) >= MIN_PART for part in _PART.findall(run))
+
+
+def random_spans(run: str, encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int]]:
+    """The whole run if it looks random, else its stretches that do between parts made of words, numbers or identifiers."""
+    if looks_random(run, encoding, max_chars_per_token):
+        return [(0, len(run))]
+    stretches, follows = [], False
+    for part in _PART.finditer(run):
+        odd = _many_tokens(part[0], encoding, max_chars_per_token)
+        if odd and follows:
+            stretches[-1] = (stretches[-1][0], part.end())
+        elif odd:
+            stretches.append(part.span())
+        follows = odd
+    return [(a, b) for a, b in stretches
+            if b - a >= MIN_RANDOM and _long_part(run[a:b]) and looks_random(run[a:b], encoding, max_chars_per_token)]
 
 
 def secret_spans(text: str, encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
@@ -61,7 +91,7 @@ def secret_spans(text: str, encoding, max_chars_per_token: float = MAX_CHARS_PER
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    found += [("random", *m.span()) for m in _RUN.finditer(text) if looks_random(m[0], encoding, max_chars_per_token)]
+    found += [("random", m.start() + a, m.start() + b) for m in _RUN.finditer(text) for a, b in random_spans(m[0], encoding, max_chars_per_token)]
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
