@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from bomwise.llm.batches import SLICE_BYTES, by_size, stored
 
@@ -33,11 +34,15 @@ TOP = 2000
 # A phrase is left out if a longer one around it has at least this percentage of its occurrences.
 COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
+ROWS_AT_ONCE = 100_000
 
 # Sentence marks and line ends become full stops, capital letters A-Z small ones; other bytes of UTF-8 stay.
 _STOPS = b".,;:!?\x0a\x0b\x0c\x0d"
 _PLAIN = bytes(ord(".") if b in _STOPS else b + 32 if ord("A") <= b <= ord("Z") else b for b in range(256))
-_BLOCK = "block long, lang string, places binary, codes binary"
+# A block is one row with its occurrences (as 32-bit numbers) and one for each of its phrases: their code, key and count.
+_OCCURRENCES = [("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("codes", pa.binary())]
+_WORDS = pa.schema([*_OCCURRENCES, ("code", pa.int64()), ("n", pa.int64()), ("word", pa.string())])
+_PAIRS = pa.schema([*_OCCURRENCES, ("code", pa.int64()), ("n", pa.int64()), ("left", pa.int64()), ("right", pa.int64())])
 
 
 def _words(texts: list[bytes]) -> pa.Array:
@@ -47,20 +52,29 @@ def _words(texts: list[bytes]) -> pa.Array:
     return words.filter(pc.not_equal(words, ""))
 
 
+def _block(schema: pa.Schema, number: int, lang: str, places: np.ndarray, codes: np.ndarray, n: np.ndarray, *keys) -> pa.Table:
+    """The rows of a block; code ``k`` stands for the phrase at place ``k`` of ``n`` and ``keys``."""
+    size = len(n)
+    occurrences = [[number], [lang], [places.astype(np.int32).tobytes()], [codes.astype(np.int32).tobytes()]]
+    first = [pa.array(value, field.type) for value, field in zip(occurrences, schema)]
+    first += [pa.nulls(1, field.type) for field in list(schema)[4:]]
+    rest = [pa.repeat(pa.scalar(number, pa.int64()), size), pa.repeat(pa.scalar(lang, pa.string()), size), *(pa.nulls(size, pa.binary()) for _ in range(2)),
+            *(pa.array(value) for value in (np.arange(size), n, *keys))]
+    return pa.concat_tables([pa.Table.from_arrays(first, schema=schema), pa.Table.from_arrays(rest, schema=schema)])
+
+
 def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Blocks of word occurrences of one language, from about ``block_bytes`` of text at most."""
     numbers = count(TaskContext.get().partitionId() << 32)
-    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("codes", pa.binary()),
-                        ("word", pa.list_(pa.string())), ("n", pa.list_(pa.int64()))])
     waiting: dict[str, list[bytes]] = {}
 
-    def block(lang: str) -> pa.RecordBatch:
+    def block(lang: str) -> list[pa.RecordBatch]:
         words = _words(waiting.pop(lang)).dictionary_encode()
-        codes, known = words.indices.to_numpy().astype(np.int32), words.dictionary
-        places = np.flatnonzero(codes != pc.index(known, pa.scalar(".", known.type)).as_py()).astype(np.int32)
+        codes, known = words.indices.to_numpy(), words.dictionary
+        places = np.flatnonzero(codes != pc.index(known, pa.scalar(".", known.type)).as_py())
         codes = codes[places]
-        row = [next(numbers), lang, places.tobytes(), codes.tobytes(), known.cast(pa.string()), np.bincount(codes, minlength=len(known))]
-        return pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(row, schema, strict=True)], schema=schema)
+        table = _block(_WORDS, next(numbers), lang, places, codes, np.bincount(codes, minlength=len(known)), known.cast(pa.string()))
+        return table.to_batches(ROWS_AT_ONCE)
 
     sizes: dict[str, int] = {}
     for batch in batches:
@@ -71,15 +85,14 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
             while sum(sizes.values()) > block_bytes:
                 largest = max(sizes, key=sizes.get)
                 sizes.pop(largest)
-                yield block(largest)
+                yield from block(largest)
     for lang in list(waiting):
-        yield block(lang)
+        yield from block(lang)
 
 
 def _frequent(blocks: DataFrame, keys: list[str], min_count: int, name: str) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases of the blocks with their counts and new numbers, and for each block its own among them."""
-    items = blocks.select("block", "lang", F.posexplode(F.arrays_zip(*keys, "n")).alias("code", "item"))
-    items = items.select("block", "lang", "code", *(F.col(f"item.{key}").alias(key) for key in keys), F.col("item.n").alias("n")).where("n > 0")
+    items = blocks.where("n > 0").select("block", "lang", "code", *keys, "n")
     group = ["lang", *keys]
     counts = items.groupBy(*group).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     frequent = stored(counts.withColumn("id", F.monotonically_increasing_id()), name)
@@ -88,10 +101,8 @@ def _frequent(blocks: DataFrame, keys: list[str], min_count: int, name: str) ->
 
 def _grow(block: pa.Table, frequent: pa.Table) -> pa.Table:
     """Occurrences of phrases one word longer: a block's frequent phrases joined on adjacent places."""
-    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("codes", pa.binary()),
-                        ("left", pa.list_(pa.int64())), ("right", pa.list_(pa.int64())), ("n", pa.list_(pa.int64()))])
     if not block.num_rows or not frequent.num_rows:
-        return schema.empty_table()
+        return _PAIRS.empty_table()
     places, codes = (np.frombuffer(block.column(name)[0].as_buffer(), np.int32) for name in ("places", "codes"))
     # Codes of the block's frequent phrases, numbered without gaps; all others have -1.
     slots = np.full(codes.max() + 1, -1, np.int64)
@@ -101,9 +112,7 @@ def _grow(block: pa.Table, frequent: pa.Table) -> pa.Table:
     places, found = places[found >= 0], found[found >= 0]
     next_to = np.flatnonzero(places[:-1] + 1 == places[1:])
     pairs, codes, n = np.unique(found[next_to] * len(ids) + found[next_to + 1], return_inverse=True, return_counts=True)
-    row = [block.column("block")[0].as_py(), block.column("lang")[0].as_py(), places[next_to].tobytes(), codes.astype(np.int32).tobytes(),
-           ids[pairs // len(ids)], ids[pairs % len(ids)], n]
-    return pa.Table.from_arrays([pa.array([value], field.type) for value, field in zip(row, schema, strict=True)], schema=schema)
+    return _block(_PAIRS, block.column("block")[0].as_py(), block.column("lang")[0].as_py(), places[next_to], codes, n, ids[pairs // len(ids)], ids[pairs % len(ids)])
 
 
 def _described(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -145,15 +154,15 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     count each; an empty table gives no phrases; other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    blocks = stored(texts.mapInArrow(lambda batches: _word_blocks(batches, block_bytes), f"{_BLOCK}, word array<string>, n array<long>"), "word-places")
-    totals = blocks.groupBy("lang").agg(F.sum(F.octet_length("places") / 4).cast("long").alias("total"))
+    blocks = stored(texts.mapInArrow(lambda batches: _word_blocks(batches, block_bytes), from_arrow_schema(_WORDS)), "word-places")
+    totals = blocks.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent, known = _frequent(blocks, ["word"], min_count, "frequent-words")
     one = F.array("n")
     shorter = frequent.select("lang", "id", "n", F.col("word").alias("phrase"), F.col("word").alias("last"), one.alias("starts"), one.alias("ends"))
     lengths = []
     for words in range(2, max_words + 1):
-        grown = blocks.select("block", "lang", "places", "codes").groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(
-            _grow, f"{_BLOCK}, left array<long>, right array<long>, n array<long>")
+        grown = blocks.where("places is not null").select("block", "lang", "places", "codes").groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(
+            _grow, from_arrow_schema(_PAIRS))
         blocks = stored(grown, f"places-of-{words}-words")
         frequent, known = _frequent(blocks, ["left", "right"], min_count, f"frequent-{words}-words")
         shorter = stored(_described(frequent, shorter), f"phrases-of-{words}-words")
