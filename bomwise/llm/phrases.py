@@ -1,11 +1,11 @@
 """Frequent phrases whose words belong together, mined as growing relations of occurrences.
 
 The relation of a length holds every place where a frequent phrase of that
-length occurs. It is written in blocks sorted by place: words of one piece of
-text have places that follow each other, and between pieces a place is left
-out. Joining a block with itself on adjacent places gives the occurrences of
-phrases one word longer. These are counted over all blocks, and only those of
-frequent phrases go into the next relation.
+length starts. It is written in blocks, each an array with one slot for every
+place in order; between pieces of text one place stays empty. Joining a block
+with itself on adjacent places gives the occurrences of phrases one word longer.
+These are counted over all blocks, and only those of frequent phrases go into
+the next relation.
 
 A phrase is known by a number. That of a longer phrase stands for the pair of
 its parts without the last and without the first word, so counting never
@@ -15,6 +15,7 @@ phrase that occurs everywhere meets in one task only once for each block.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import count
 
@@ -24,7 +25,6 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from bomwise.llm.batches import SLICE_BYTES, by_size, stored
 
@@ -34,15 +34,12 @@ TOP = 2000
 # A phrase is left out if a longer one around it has at least this percentage of its occurrences.
 COVERED_PERCENT = 80
 SCORE_SCALE = 2_000_000
-ROWS_AT_ONCE = 100_000
+# Phrases are counted in groups, one for about this many words of all texts.
+GROUP_WORDS = 1 << 21
 
 # Sentence marks and line ends become full stops, capital letters A-Z small ones; other bytes of UTF-8 stay.
 _STOPS = b".,;:!?\x0a\x0b\x0c\x0d"
 _PLAIN = bytes(ord(".") if b in _STOPS else b + 32 if ord("A") <= b <= ord("Z") else b for b in range(256))
-# A block is one row with its occurrences (as 32-bit numbers) and one for each of its phrases: their code, key and count.
-_OCCURRENCES = [("block", pa.int64()), ("lang", pa.string()), ("places", pa.binary()), ("codes", pa.binary())]
-_WORDS = pa.schema([*_OCCURRENCES, ("code", pa.int64()), ("n", pa.int64()), ("word", pa.string())])
-_PAIRS = pa.schema([*_OCCURRENCES, ("code", pa.int64()), ("n", pa.int64()), ("left", pa.int64()), ("right", pa.int64())])
 
 
 def _words(texts: list[bytes]) -> pa.Array:
@@ -52,75 +49,118 @@ def _words(texts: list[bytes]) -> pa.Array:
     return words.filter(pc.not_equal(words, ""))
 
 
-def _block(schema: pa.Schema, number: int, lang: str, places: np.ndarray, codes: np.ndarray, n: np.ndarray, *keys) -> pa.Table:
-    """The rows of a block; code ``k`` stands for the phrase at place ``k`` of ``n`` and ``keys``."""
-    size = len(n)
-    occurrences = [[number], [lang], [places.astype(np.int32).tobytes()], [codes.astype(np.int32).tobytes()]]
-    first = [pa.array(value, field.type) for value, field in zip(occurrences, schema)]
-    first += [pa.nulls(1, field.type) for field in list(schema)[4:]]
-    rest = [pa.repeat(pa.scalar(number, pa.int64()), size), pa.repeat(pa.scalar(lang, pa.string()), size), *(pa.nulls(size, pa.binary()) for _ in range(2)),
-            *(pa.array(value) for value in (np.arange(size), n, *keys))]
-    return pa.concat_tables([pa.Table.from_arrays(first, schema=schema), pa.Table.from_arrays(rest, schema=schema)])
-
-
 def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of word occurrences of one language, from about ``block_bytes`` of text at most."""
+    """Blocks of one language, from about ``block_bytes`` of text at most: a code for each place, and the word of each code."""
     numbers = count(TaskContext.get().partitionId() << 32)
     waiting: dict[str, list[bytes]] = {}
+    sizes: dict[str, int] = {}
 
-    def block(lang: str) -> list[pa.RecordBatch]:
+    def block(lang: str) -> pa.RecordBatch:
+        del sizes[lang]
         words = _words(waiting.pop(lang)).dictionary_encode()
         codes, known = words.indices.to_numpy(), words.dictionary
-        places = np.flatnonzero(codes != pc.index(known, pa.scalar(".", known.type)).as_py())
-        codes = codes[places]
-        table = _block(_WORDS, next(numbers), lang, places, codes, np.bincount(codes, minlength=len(known)), known.cast(pa.string()))
-        return table.to_batches(ROWS_AT_ONCE)
+        stop = pc.index(known, pa.scalar(".", known.type)).as_py()
+        codes = np.where(codes == stop, -1, codes).astype(np.int32)
+        row = {"block": next(numbers), "lang": lang, "n_words": int(np.count_nonzero(codes >= 0)), "codes": codes.tobytes(), "words": " ".join(known.to_pylist())}
+        return pa.RecordBatch.from_pylist([row])
 
-    sizes: dict[str, int] = {}
     for batch in batches:
         for part in by_size([batch], 1, block_bytes):
             for lang, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist(), strict=True):
                 waiting.setdefault(lang, []).append(text)
                 sizes[lang] = sizes.get(lang, 0) + len(text) + 1
             while sum(sizes.values()) > block_bytes:
-                largest = max(sizes, key=sizes.get)
-                sizes.pop(largest)
-                yield from block(largest)
+                yield block(max(sizes, key=sizes.get))
     for lang in list(waiting):
-        yield from block(lang)
-
-
-def _frequent(blocks: DataFrame, keys: list[str], min_count: int, name: str) -> tuple[DataFrame, DataFrame]:
-    """Frequent phrases of the blocks with their counts and new numbers, and for each block its own among them."""
-    items = blocks.where("n > 0").select("block", "lang", "code", *keys, "n")
-    group = ["lang", *keys]
-    counts = items.groupBy(*group).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    frequent = stored(counts.withColumn("id", F.monotonically_increasing_id()), name)
-    return frequent, items.drop("n").join(frequent.select(*group, "id"), group).select(F.col("block").alias("in_block"), "code", "id")
-
-
-def _grow(block: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Occurrences of phrases one word longer: a block's frequent phrases joined on adjacent places."""
-    if not block.num_rows or not frequent.num_rows:
-        return _PAIRS.empty_table()
-    places, codes = (np.frombuffer(block.column(name)[0].as_buffer(), np.int32) for name in ("places", "codes"))
-    # Codes of the block's frequent phrases, numbered without gaps; all others have -1.
-    slots = np.full(codes.max() + 1, -1, np.int64)
-    slots[frequent.column("code").to_numpy()] = np.arange(frequent.num_rows)
-    ids = frequent.column("id").to_numpy()
-    found = slots[codes]
-    places, found = places[found >= 0], found[found >= 0]
-    next_to = np.flatnonzero(places[:-1] + 1 == places[1:])
-    pairs, codes, n = np.unique(found[next_to] * len(ids) + found[next_to + 1], return_inverse=True, return_counts=True)
-    return _block(_PAIRS, block.column("block")[0].as_py(), block.column("lang")[0].as_py(), places[next_to], codes, n, ids[pairs // len(ids)], ids[pairs % len(ids)])
+        yield block(lang)
+
+
+def _phrases(codes: bytes, n_codes: int | None) -> np.ndarray:
+    """The phrase at each place, -1 for none: the pair of codes there and at the next place, or, without ``n_codes``, the code itself."""
+    codes = np.frombuffer(codes, np.int32).astype(np.int64)
+    if n_codes is None:
+        return codes
+    return np.where((codes[:-1] >= 0) & (codes[1:] >= 0), codes[:-1] * n_codes + codes[1:], -1)
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], n_groups: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct phrases with their keys and counts, one row for every group that they are counted in."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            if "words" in row:
+                phrases = _phrases(row["codes"], None)
+                words = row["words"].split(" ")
+                groups = np.array([zlib.crc32(word.encode()) for word in words], np.int64)
+            else:
+                ids = np.frombuffer(row["ids"], np.int64)
+                phrases = _phrases(row["codes"], len(ids))
+            found, n = np.unique(phrases[phrases >= 0], return_counts=True)
+            if "words" in row:
+                keys, groups = {"word": pa.array(words, pa.string()).take(pa.array(found))}, groups[found]
+            else:
+                left, right = ids[found // max(len(ids), 1)], ids[found % max(len(ids), 1)]
+                keys = {"left": pa.array(left), "right": pa.array(right)}
+                # Multiplying by large odd numbers spreads neighbouring ids.
+                groups = ((left * 0x1E3779B97F4A7C15 + right) * 0x3F58476D1CE4E5B9 >> 33) & 0x3FFFFFFF
+            groups %= n_groups
+            order = np.argsort(groups, kind="stable")
+            used, starts = np.unique(groups[order], return_index=True)
+            offsets = pa.array(np.append(starts, len(order)), pa.int32())
+            columns = {"code": pa.array(found), "n": pa.array(n), **keys}
+            lists = [pa.ListArray.from_arrays(offsets, values.take(pa.array(order))) for values in columns.values()]
+            same = [pa.repeat(pa.scalar(row[name], kind), len(used)) for name, kind in (("lang", pa.string()), ("block", pa.int64()))]
+            yield pa.RecordBatch.from_arrays([same[0], pa.array(used), same[1], *lists], ["lang", "part", "block", *columns])
+
+
+def _counted(group: tuple, parts: pa.Table, min_count: int) -> pa.Table:
+    """Frequent phrases of one group: a row without block for each with its count, and one for each block that has it."""
+    lists = [name for name in parts.column_names if name not in ("lang", "part", "block")]
+    keys = lists[2:]
+    parts = parts.combine_chunks()
+    blocks = parts["block"].take(pc.list_parent_indices(parts["code"]))
+    items = pa.table({"block": blocks, **{name: pc.list_flatten(parts[name]) for name in lists}})
+    frequent = items.group_by(keys, use_threads=False).aggregate([("n", "sum")]).filter(pc.field("n_sum") >= min_count)
+    ids = np.arange(frequent.num_rows) + (group[1].as_py() << 32)
+    frequent = frequent.rename_columns({"n_sum": "n"}).append_column("id", pa.array(ids, pa.int64()))
+    known = items.drop_columns("n").join(frequent.drop_columns("n"), keys, join_type="inner", use_threads=False)
+    both = pa.concat_tables([frequent, known.select(["block", "code", "id"])], promote_options="default")
+    return both.append_column("lang", pa.repeat(group[0], both.num_rows)).select(["lang", "block", "code", "id", "n", *keys])
+
+
+def _kept(block: pa.Table, known: pa.Table) -> pa.Table:
+    """The block's relation of frequent phrases: new codes for each place, and the id of each code."""
+    row = block.to_pylist()[0] if block.num_rows else None
+    if row is None or not known.num_rows:
+        return pa.table({"block": pa.array([], pa.int64()), "lang": pa.array([], pa.string()), "codes": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
+    phrases = _phrases(row["codes"], len(row["ids"]) // 8 if "ids" in row else None)
+    known = known.sort_by("code")
+    frequent = known["code"].to_numpy()
+    codes = np.minimum(np.searchsorted(frequent, phrases), len(frequent) - 1)
+    codes = np.where(frequent[codes] == phrases, codes, -1).astype(np.int32)
+    return pa.table({"block": [row["block"]], "lang": [row["lang"]], "codes": [codes.tobytes()], "ids": [known["id"].to_numpy().tobytes()]})
+
+
+def _extend(blocks: DataFrame, keys: str, n_groups: int, min_count: int, length: int, last: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Frequent phrases one word longer than those of ``blocks``, and the relation of their occurrences unless they are the last."""
+    lists = ", ".join(f"{key.split()[0]} array<{key.split()[1]}>" for key in ("code long", "n long", *keys.split(", ")))
+    dealt = blocks.drop("n_words").mapInArrow(lambda batches: _dealt(batches, n_groups), f"lang string, part long, block long, {lists}")
+    counted = stored(dealt.groupBy("lang", "part").applyInArrow(
+        lambda group, parts: _counted(group, parts, min_count), f"lang string, block long, code long, id long, n long, {keys}"), f"counts-of-{length}-words")
+    frequent = counted.where("block is null").drop("block", "code")
+    if last:
+        return frequent, None
+    known = counted.where("block is not null").select(F.col("block").alias("in_block"), "code", "id")
+    kept = blocks.drop("n_words", "words").groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(
+        _kept, "block long, lang string, codes binary, ids binary")
+    return frequent, stored(kept, f"places-of-{length}-words")
 
 
 def _described(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
     """Frequent pairs with their phrase, last word, and counts of all their beginnings and endings, shortest first."""
-    left = shorter.select(F.col("id").alias("left"), F.col("phrase").alias("begin"), "starts")
-    right = shorter.select(F.col("id").alias("right"), "last", "ends")
+    left = shorter.select("lang", F.col("id").alias("left"), F.col("phrase").alias("begin"), "starts")
+    right = shorter.select("lang", F.col("id").alias("right"), "last", "ends")
     longer = lambda counts: F.concat(F.col(counts), F.array("n"))
-    return pairs.join(left, "left").join(right, "right").select(
+    return pairs.join(left, ["lang", "left"]).join(right, ["lang", "right"]).select(
         "lang", "id", "left", "right", "n", F.concat_ws(" ", "begin", "last").alias("phrase"), "last",
         longer("starts").alias("starts"), longer("ends").alias("ends"))
 
@@ -154,17 +194,15 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     count each; an empty table gives no phrases; other columns are ignored.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    blocks = stored(texts.mapInArrow(lambda batches: _word_blocks(batches, block_bytes), from_arrow_schema(_WORDS)), "word-places")
-    totals = blocks.groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent, known = _frequent(blocks, ["word"], min_count, "frequent-words")
+    blocks = stored(texts.mapInArrow(lambda batches: _word_blocks(batches, block_bytes), "block long, lang string, n_words long, codes binary, words string"), "places")
+    totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("total"))
+    n_groups = 1 + (blocks.agg(F.sum("n_words")).first()[0] or 0) // GROUP_WORDS
+    frequent, blocks = _extend(blocks, "word string", n_groups, min_count, 1, max_words < 2)
     one = F.array("n")
     shorter = frequent.select("lang", "id", "n", F.col("word").alias("phrase"), F.col("word").alias("last"), one.alias("starts"), one.alias("ends"))
     lengths = []
     for words in range(2, max_words + 1):
-        grown = blocks.where("places is not null").select("block", "lang", "places", "codes").groupBy("block").cogroup(known.groupBy("in_block")).applyInArrow(
-            _grow, from_arrow_schema(_PAIRS))
-        blocks = stored(grown, f"places-of-{words}-words")
-        frequent, known = _frequent(blocks, ["left", "right"], min_count, f"frequent-{words}-words")
+        frequent, blocks = _extend(blocks, "left long, right long", n_groups, min_count, words, words == max_words)
         shorter = stored(_described(frequent, shorter), f"phrases-of-{words}-words")
         lengths.append(shorter)
 
@@ -172,9 +210,10 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     for words, (phrases, longer) in enumerate(zip(lengths, [*lengths[1:], None], strict=True), 2):
         if longer is not None:
             # Whatever longer phrase covers this one, the phrase one word longer within that one does too.
-            around = longer.select(F.explode(F.array("left", "right")).alias("id"), F.col("n").alias("around")).groupBy("id").agg(F.max("around").alias("around"))
+            around = longer.select("lang", F.explode(F.array("left", "right")).alias("id"), F.col("n").alias("around"))
+            around = around.groupBy("lang", "id").agg(F.max("around").alias("around"))
             covered = 100 * _exact(F.col("around")) >= COVERED_PERCENT * _exact(F.col("n"))
-            phrases = phrases.join(around, "id", "left").where(F.col("around").isNull() | ~covered)
+            phrases = phrases.join(around, ["lang", "id"], "left").where(F.col("around").isNull() | ~covered)
         part = phrases.select("lang", "phrase", F.col("n").alias("a"), _cut(words).alias("cut"))
         scored = part if scored is None else scored.unionByName(part)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
