@@ -17,7 +17,7 @@ size threshold), sort-merge, or splits a skewed key at run time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -144,27 +144,34 @@ def _urgency_rank(flag: Column) -> Column:
     return F.when(flag == "Y", 0).when(flag == "N", 1).otherwise(2)
 
 
-def running_total_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
-    """``out`` = sum of ``value`` over the rows before this one in its group, in ``order``.
+def fold_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str,
+                fold: Callable, join: Callable) -> DataFrame:
+    """``out`` = ``fold`` of ``value`` over the rows before this one in its group, in ``order``.
 
     Rows are range-partitioned by group and order, so a group of any size
-    spreads over as many tasks as it fills. Each range has its own running sum,
-    to which the totals of the group's earlier ranges are added (one row per
-    group and range). A reliable checkpoint pins the ranges for both steps.
+    spreads over as many tasks as it fills. Each range is folded on its own;
+    ``join`` then adds what the group's earlier ranges give (one row per group
+    and range). A reliable checkpoint pins the ranges for both steps.
     """
     checkpoint_dir(df.sparkSession)
     ranged = df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     own = ["_range", *group]
     prior_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy(*own).agg(F.sum(value).alias("_total"))
-               .select(*own, F.coalesce(F.sum("_total").over(prior_ranges), F.lit(0)).alias("_before_range")))
+    offsets = (ranged.groupBy(*own).agg(fold(value).alias("_total"))
+               .select(*own, fold("_total").over(prior_ranges).alias("_before_range")))
     prior_rows = Window.partitionBy(*own).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = ranged.withColumn("_before_row", F.coalesce(F.sum(value).over(prior_rows), F.lit(0)))
+    inside = ranged.withColumn("_before_row", fold(value).over(prior_rows))
     return (inside.join(offsets, own)
-            .withColumn(out, (F.col("_before_range") + F.col("_before_row")).cast("bigint"))
+            .withColumn(out, join(F.col("_before_range"), F.col("_before_row")).cast(df.schema[value].dataType))
             .drop("_range", "_before_range", "_before_row"))
 
 
+def running_total_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """``out`` = sum of ``value`` over the rows before this one in its group, 0 for the first."""
+    return fold_before(df, group, order, value, out, F.sum,
+                       lambda ranges, rows: F.coalesce(ranges, F.lit(0)) + F.coalesce(rows, F.lit(0)))
+
+
 def allocate_fifo(demand: DataFrame, as_totals: DataFrame) -> DataFrame:
     """Deduct each pn's after-sales stock from its orders, oldest first.
 
@@ -172,21 +179,20 @@ def allocate_fifo(demand: DataFrame, as_totals: DataFrame) -> DataFrame:
     order_key (further product columns only break ties between copies of one
     order). ``deducted_qty = min(remaining, max(0, as_total - earlier))``, 0
     when the pn has no positive stock; ``net_qty = remaining - deducted``. The
-    flag comes back with NULL as ``N``.
+    flag comes back with NULL as ``N``; ``urgency`` keeps its place in the order.
+    Only orders of products with stock are put in order; the others pass by.
     """
     totals = as_totals.select("pn", "as_total")
-    with_stock = (demand.join(totals, "pn", "left")
-                  .withColumn("as_total", F.coalesce("as_total", F.lit(0)).cast("bigint"))
-                  .withColumn("_urgency", _urgency_rank(F.col("urgent_flag"))))
-    order = ["order_date", "_urgency", "order_key", "plant_site", "customer", "part_name", "car_type"]
-    ranked = running_total_before(with_stock, ["pn"], order, "remaining_qty", "_earlier")
-    deducted = (F.when(F.col("as_total") <= 0, F.lit(0))
-                .otherwise(F.least(F.col("remaining_qty"),
-                                   F.greatest(F.lit(0), F.col("as_total") - F.col("_earlier")))))
-    return (ranked.withColumn("deducted_qty", deducted.cast("bigint"))
+    demand = demand.withColumn("urgency", _urgency_rank(F.col("urgent_flag")))
+    order = ["order_date", "urgency", "order_key", "plant_site", "customer", "part_name", "car_type"]
+    ranked = running_total_before(demand.join(totals.filter(F.col("as_total") > 0), "pn"), ["pn"], order, "remaining_qty",
+                                  "_earlier")
+    deducted = F.least(F.col("remaining_qty"), F.greatest(F.lit(0), F.col("as_total") - F.col("_earlier")))
+    others = (demand.join(totals, "pn", "left").withColumn("as_total", F.coalesce("as_total", F.lit(0)).cast("bigint"))
+              .filter(F.col("as_total") <= 0).withColumn("deducted_qty", F.lit(0).cast("bigint")))
+    return (ranked.withColumn("deducted_qty", deducted.cast("bigint")).drop("_earlier").unionByName(others)
             .withColumn("net_qty", (F.col("remaining_qty") - F.col("deducted_qty")).cast("bigint"))
-            .withColumn("urgent_flag", F.coalesce("urgent_flag", F.lit("N")))
-            .drop("_urgency", "_earlier"))
+            .withColumn("urgent_flag", F.coalesce("urgent_flag", F.lit("N"))))
 
 
 # ---------------------------------------------------------------- explosion (A6-A9)

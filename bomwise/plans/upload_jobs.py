@@ -186,19 +186,16 @@ def product_master_update(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 # ---------------------------------------------------------------- the day's cycle
 
-def daily_planning_run(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE,
-                       file_name: str = settings.ORDER_FILE, out_dir: str | None = None,
-                       history: str | None = None) -> DataFrame:
-    """Load the day's uploads into new table versions, then rerun the shortage analysis on them.
+def load_day(spark: SparkSession, tables_dir: str, out: str, as_of: dt.date, file_name: str,
+             history: str | None = None) -> dict[str, DataFrame]:
+    """Load the day's uploads into new versions of the order, product, BOM and stock tables, and return those.
 
     Reconcile the order extract; add accepted products, then accepted BOM
     lines (checked against the enlarged product table); upsert the stock
-    sheets. The three chains touch different tables, so they run side by
-    side. Every updated table, quarantine and report is written under
-    ``out_dir``. Give the same ``history`` every day to keep one stock history;
-    by default it lies under ``out_dir`` too. Returns the short (pkid, site) rows.
+    sheets. The three chains touch different tables, so they run side by side.
+    Every updated table and quarantine is written under ``out``, the stock
+    history too unless ``history`` names another place.
     """
-    out = out_dir or scratch_dir(spark, "daily-run")
     products = _t(spark, tables_dir, "product_master")
     sites = _t(spark, tables_dir, "plant_site")
     inventory = _t(spark, tables_dir, "inventory_master")
@@ -229,11 +226,25 @@ def daily_planning_run(spark: SparkSession, tables_dir: str, as_of: dt.date = se
         return upsert_history(spark, history or f"{out}/inventory_master", stock_rows, inventory)
 
     orders_path, (products_path, bom_path), stock_path = run_side_by_side([orders_chain, masters_chain, stock_chain])
-    short, _ = run_shortage_analysis(written_orders(spark, orders_path), spark.read.parquet(products_path),
-                                     _t(spark, tables_dir, "as_inventory_master"),
-                                     spark.read.schema(STORED["bom_master"]).parquet(bom_path),
-                                     read_history(spark, stock_path, inventory), _t(spark, tables_dir, "substitute_master"),
-                                     f"{out}/reports")
+    return {"as_order": written_orders(spark, orders_path), "product_master": spark.read.parquet(products_path),
+            "bom_master": spark.read.schema(STORED["bom_master"]).parquet(bom_path),
+            "inventory_master": read_history(spark, stock_path, inventory)}
+
+
+def daily_planning_run(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE,
+                       file_name: str = settings.ORDER_FILE, out_dir: str | None = None,
+                       history: str | None = None) -> DataFrame:
+    """Load the day's uploads into new table versions, then rerun the shortage analysis on them.
+
+    Every updated table, quarantine and report is written under ``out_dir``.
+    Give the same ``history`` every day to keep one stock history; by default it
+    lies under ``out_dir`` too. Returns the short (pkid, site) rows.
+    """
+    out = out_dir or scratch_dir(spark, "daily-run")
+    tables = load_day(spark, tables_dir, out, as_of, file_name, history)
+    short, _ = run_shortage_analysis(tables["as_order"], tables["product_master"], _t(spark, tables_dir, "as_inventory_master"),
+                                     tables["bom_master"], tables["inventory_master"],
+                                     _t(spark, tables_dir, "substitute_master"), f"{out}/reports")
     return short
 
 
