@@ -34,17 +34,6 @@ def parse_decimal6(c: Column | str) -> Column:
     return _numeric_text(c).try_cast(DEC6)
 
 
-def decimal6(c: Column | str) -> Column:
-    """A stored double quantity read as an exact decimal with six places."""
-    return _col(c).try_cast(DEC6)
-
-
-def is_whole(c: Column | str) -> Column:
-    """True when the text is a whole number; ``12.0`` counts, ``12.5`` and ``1,200`` do not."""
-    d = _numeric_text(c).try_cast("decimal(38,10)")
-    return d.isNotNull() & (d == F.floor(d))
-
-
 def parse_decimal(c: Column | str) -> Column:
     """The number in the text as decimal(38,10), NULL when it is not a number."""
     return _numeric_text(c).try_cast("decimal(38,10)")

@@ -36,11 +36,6 @@ def norm_key(c: Column | str) -> Column:
     return F.upper(strip_ws(c))
 
 
-def upper_trim(c: Column | str) -> Column:
-    """Alias of :func:`norm_key` for header names."""
-    return norm_key(c)
-
-
 def remove_ws(c: Column | str) -> Column:
     """Remove every white space character, inner ones included."""
     return F.regexp_replace(_col(c), _ANY_WS, "")

@@ -1,21 +1,21 @@
-"""Change sets applied to stored master tables: attribute updates and inserts.
+"""Changes that planners type: new values of stored rows, new rows, and deletes.
 
-A change set is a DataFrame of edits keyed like the table it changes; the
-result is the new table (tables are immutable, so nothing is changed in
-place) plus the refused changes with their reason.
+Tables are immutable, so each function returns the new table or the outcome of
+every entry, and the jobs write new table versions. Entries are applied in the
+order of ``change_no``: each meets the tables as the entries before it left them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomwise.functions import is_blank, norm_key, strip_ws
-from bomwise.operators.loads import load_bom, load_products, load_substitutes, site_codes, with_repeats
-from bomwise.operators.purchases import assign_ids
-from bomwise.operators.validate import any_blank, first_failure, known_keys
+from bomwise.operators.loads import ALREADY_STORED, SUBSTITUTE_TEXT, site_codes, substitute_match_key
+from bomwise.operators.orders import ORDER_COLUMNS
+from bomwise.operators.validate import any_blank, first_failure, known_keys, repeated_keys
 
 PRODUCT_COLUMNS = ["pn", "part_name", "car_type", "customer", "plant_site", "reg_date"]
 
@@ -50,105 +50,138 @@ def update_products(products: DataFrame, lines: DataFrame, sites: DataFrame) ->
     return new.select(*PRODUCT_COLUMNS), refused
 
 
-def insert_rows(kind: str, table: DataFrame, rows: DataFrame, as_of: dt.date, **refs: DataFrame):
-    """Insert a change set of ``kind`` (product, bom, substitute) after the load checks.
+def edit_bom_quantities(bom: DataFrame, edits: DataFrame) -> DataFrame:
+    """Stored BOM lines with the last accepted quantity of each pair; a quantity must be finite and above zero."""
+    usable = F.col("bom_qty").isNotNull() & (F.col("bom_qty") > 0) & (F.col("bom_qty") < float("inf"))
+    last = (edits.filter(usable).groupBy(norm_key("parent_pn").alias("_p"), norm_key("child_pkid").alias("_c"))
+            .agg(F.max_by("bom_qty", "change_no").alias("_qty")))
+    joined = bom.join(last, (norm_key("parent_pn") == F.col("_p")) & (norm_key("child_pkid") == F.col("_c")), "left")
+    return joined.select("parent_pn", "child_pkid", F.coalesce("_qty", "bom_qty").alias("bom_qty"), "created_at")
 
-    ``rows`` carries ``file_name``/``line_no`` (the change number) and the
-    text fields of the table. Returns ``(new_table, rejected)``.
-    """
-    if kind == "product":
-        accepted, rejected = load_products(rows, table, refs["sites"], as_of)
-        return table.select(*PRODUCT_COLUMNS).unionByName(accepted.select(*PRODUCT_COLUMNS)), rejected
-    if kind == "bom":
-        accepted, rejected = load_bom(rows, table, refs["products"], as_of)
-        cols = ["parent_pn", "child_pkid", "bom_qty", "created_at"]
-        return table.select(*cols).unionByName(accepted.select(F.col("parent_pn"), F.col("child_pkid"),
-                                                               F.col("bom_qty").cast("double"),
-                                                               F.col("created_at"))), rejected
-    if kind == "substitute":
-        accepted, rejected = load_substitutes(rows, table, as_of)
-        with_ids = assign_ids(accepted, table, "sub_id", ["file_name", "line_no"], "sub_id")
-        cols = table.columns
-        return table.unionByName(with_ids.select(*cols)), rejected
-    raise ValueError(f"unknown change kind {kind!r}")
-
-
-def insert_orders(orders: DataFrame, rows: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert orders from a change set: required values, known product, new key.
-
-    Of rows that repeat a new key, the first is inserted.
-
-    The status follows the urgency flag (URGENT for ``Y``, else OPEN).
-    """
-    norm = rows.withColumns({"order_key": norm_key("order_key"), "pn": norm_key("pn")})
-    norm = known_keys(norm, "pn", products.select(norm_key("pn").alias("pn")), "pn", "_known")
-    norm = known_keys(norm, "order_key", orders, "order_key", "_stored")
-    reason = first_failure([
-        ("missing value", any_blank(["order_key", "pn"]) | F.col("order_qty").isNull()
-         | F.col("order_date").isNull()),
-        ("bad quantity", (F.col("order_qty") <= 0) | (F.coalesce("delivered_qty", F.lit(0)) < 0)),
-        ("unknown pn", ~F.col("_known")),
-        ("already stored", F.col("_stored")),
-    ])
-    checked = with_repeats(norm.withColumn("reason", reason), ["order_key"], keep="first")
-    good = checked.filter(F.col("reason").isNull()).select(
-        "order_key", "pn", F.col("order_qty").cast("bigint").alias("order_qty"),
-        F.coalesce("delivered_qty", F.lit(0)).cast("bigint").alias("delivered_qty"), "order_date",
-        "urgent_flag",
-        F.when(F.col("urgent_flag") == "Y", F.lit("URGENT")).otherwise(F.lit("OPEN")).alias("order_status"),
-        F.lit(None).cast("date").alias("completion_date"))
-    return orders.unionByName(good), checked.filter(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "order_key", "reason")
-
-
-def apply_updates(table: DataFrame, changes: DataFrame, keys: list[str], cols: list[str],
-                  order: str = "change_no") -> DataFrame:
-    """Overwrite ``cols`` of rows whose normalised ``keys`` match a change; unknown keys change nothing.
-
-    Used for BOM quantities (keys parent_pn, child_pkid) and substitute fields
-    (key sub_id). For a key changed several times the change with the
-    greatest ``order`` wins; a change leaves a column alone when it holds
-    NULL for it.
-    """
-    def k(df: DataFrame, c: str):
-        return norm_key(c) if dict(df.dtypes)[c] == "string" else F.col(c)
-
-    last = (changes.select(*[k(changes, c).alias(f"_k{i}") for i, c in enumerate(keys)], order, *cols)
-            .groupBy(*[f"_k{i}" for i in range(len(keys))])
-            .agg(F.max_by(F.struct(*cols), order).alias("_c")))
-    probe = table.select("*", *[k(table, c).alias(f"_k{i}") for i, c in enumerate(keys)])
-    joined = probe.join(last, [f"_k{i}" for i in range(len(keys))], "left")
-    new = {c: F.coalesce(F.col("_c")[c].cast(dict(table.dtypes)[c]), F.col(c)) for c in cols}
-    return joined.withColumns(new).select(*table.columns)
-
-
-def apply_deletes(table: DataFrame, keys_df: DataFrame, keys: list[str],
-                  refuse_if: DataFrame | None = None, refuse_keys: list[str] | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
-    """Delete rows whose normalised key is in ``keys_df``; nothing cascades.
-
-    ``refuse_if`` lists rows elsewhere that still reference a key (orders of a
-    product): such keys are refused and stay. Returns the new table and the
-    requested keys with outcome ``deleted``, ``refused`` or ``not found``.
+
+SUBSTITUTE_FIELDS = ("child_pkid", "child_pkid_name", "substitute_pkid", "substitute_pkid_name", "description")
+
+
+def edit_substitutes(substitutes: DataFrame, edits: DataFrame) -> DataFrame:
+    """Stored substitutes with all fields of their last accepted edit, emptied ones included."""
+    last = (edits.filter(~is_blank("child_pkid") & ~is_blank("substitute_pkid")).groupBy("sub_id")
+            .agg(F.max_by(F.struct(*SUBSTITUTE_FIELDS), "change_no").alias("_e")))
+    edit = F.col("_e")
+    fields = [F.when(edit.isNotNull(), edit[c]).otherwise(F.col(c)).alias(c) for c in SUBSTITUTE_FIELDS]
+    return substitutes.join(last, "sub_id", "left").select("sub_id", *fields, "reg_date")
+
+
+# ---------------------------------------------------------------- inserts
+
+INSERTED = "inserted"
+NEVER = 2**63 - 1
+
+
+def _outcomes(entries: DataFrame, rules: list[tuple[str, Column]], keys: list[str]) -> DataFrame:
+    """Entries with their ``outcome``: the first rule they fail, or inserted. A key can be inserted once."""
+    checked = entries.withColumn("outcome", first_failure(rules))
+    checked = repeated_keys(checked, [], keys, F.col("outcome").isNull(), keep="first", order="change_no")
+    outcome = F.when(F.col("_repeated"), F.lit(ALREADY_STORED)).otherwise(F.coalesce("outcome", F.lit(INSERTED)))
+    return checked.withColumn("outcome", outcome).drop("_repeated")
+
+
+def insert_products(entries: DataFrame, products: DataFrame, sites: DataFrame, as_of: dt.date) -> DataFrame:
+    """New products with their outcome: missing value, unknown site, already stored or inserted."""
+    named = entries.withColumns({c: norm_key(c) for c in ("pn", "part_name", "customer", "plant_site")})
+    named = known_keys(named, "plant_site", site_codes(sites), "site_code", "_site")
+    named = known_keys(named, "pn", products.select(norm_key("pn").alias("pn")), "pn", "_stored")
+    checked = _outcomes(named, [("missing value", any_blank(["pn", "part_name", "customer", "plant_site"])),
+                                ("unknown site", ~F.col("_site")), (ALREADY_STORED, F.col("_stored"))], ["pn"])
+    car_type = F.when(~is_blank("car_type"), strip_ws("car_type"))
+    return checked.withColumns({"car_type": car_type, "reg_date": F.lit(as_of).cast("date")}).select("change_no", "outcome", *PRODUCT_COLUMNS)
+
+
+def _with_product(entries: DataFrame, key: str, products: DataFrame, new_products: DataFrame) -> DataFrame:
+    """Adds ``_known``: the product was stored, or inserted by an earlier entry."""
+    new = new_products.filter(F.col("outcome") == INSERTED).select(F.col("pn").alias("_pn"), F.col("change_no").alias("_since"))
+    since = (products.select(norm_key("pn").alias("_pn"), F.lit(-NEVER).alias("_since")).unionByName(new)
+             .groupBy("_pn").agg(F.min("_since").alias("_since")))
+    return (entries.join(since, F.col(key) == F.col("_pn"), "left")
+            .withColumn("_known", F.coalesce("_since", F.lit(NEVER)) < F.col("change_no")).drop("_pn", "_since"))
+
+
+def insert_bom_lines(entries: DataFrame, bom: DataFrame, products: DataFrame, new_products: DataFrame, as_of: dt.date) -> DataFrame:
+    """New BOM lines with their outcome; the parent must be a product by then."""
+    lines = entries.withColumns({c: norm_key(c) for c in ("parent_pn", "child_pkid")})
+    lines = _with_product(lines, "parent_pn", products, new_products)
+    pair = F.struct("parent_pn", "child_pkid")
+    stored = bom.select(F.struct(norm_key("parent_pn").alias("parent_pn"), norm_key("child_pkid").alias("child_pkid")).alias("_pair"))
+    lines = known_keys(lines, pair, stored, "_pair", "_stored")
+    usable = (F.col("bom_qty") > 0) & (F.col("bom_qty") < float("inf"))
+    checked = _outcomes(lines, [("missing value", any_blank(["parent_pn", "child_pkid"]) | F.col("bom_qty").isNull()), ("bad quantity", ~usable),
+                                ("unknown product", ~F.col("_known")), (ALREADY_STORED, F.col("_stored"))], ["parent_pn", "child_pkid"])
+    return checked.select("change_no", "outcome", "parent_pn", "child_pkid", "bom_qty", F.lit(as_of).cast("date").alias("created_at"))
+
+
+def insert_substitutes(entries: DataFrame, substitutes: DataFrame, as_of: dt.date) -> DataFrame:
+    """New substitutes, still without ids, with their outcome; a row equal to a stored one in all texts is refused."""
+    named = entries.withColumns({c: norm_key(c) for c in ("child_pkid", "substitute_pkid")})
+    named = named.withColumn("_k", substitute_match_key(named))
+    named = known_keys(named, "_k", substitutes.select(substitute_match_key(substitutes).alias("_key")), "_key", "_stored")
+    checked = _outcomes(named, [("missing value", any_blank(["child_pkid", "substitute_pkid"])), (ALREADY_STORED, F.col("_stored"))], ["_k"])
+    return checked.select("change_no", "outcome", "child_pkid", "substitute_pkid", *SUBSTITUTE_TEXT, F.lit(as_of).cast("date").alias("reg_date"))
+
+
+def insert_orders(entries: DataFrame, orders: DataFrame, products: DataFrame, new_products: DataFrame) -> DataFrame:
+    """New orders with their outcome; the product must exist by then. Urgent ones get flag Y and status URGENT."""
+    named = entries.withColumns({"order_key": norm_key("order_key"), "pn": norm_key("pn"), "delivered_qty": F.coalesce("delivered_qty", F.lit(0))})
+    named = _with_product(named, "pn", products, new_products)
+    named = known_keys(named, "order_key", orders.select(norm_key("order_key").alias("order_key")), "order_key", "_stored")
+    missing = any_blank(["order_key", "pn"]) | F.col("order_qty").isNull() | F.col("order_date").isNull()
+    checked = _outcomes(named, [("missing value", missing), ("bad quantity", (F.col("order_qty") <= 0) | (F.col("delivered_qty") < 0)),
+                                ("unknown product", ~F.col("_known")), (ALREADY_STORED, F.col("_stored"))], ["order_key"])
+    urgent = F.coalesce("urgent", F.lit(False))
+    return checked.withColumns({
+        "urgent_flag": F.when(urgent, "Y").otherwise("N"), "order_status": F.when(urgent, "URGENT").otherwise("OPEN"),
+        "completion_date": F.lit(None).cast("date")}).select("change_no", "outcome", *ORDER_COLUMNS)
+
+
+# ---------------------------------------------------------------- deletes
+
+# Key columns of the tables that take deletes.
+DELETE_KEYS = {"product_master": ("pn",), "bom_master": ("parent_pn", "child_pkid"), "substitute_master": ("sub_id",),
+               "plant_site": ("site_code",), "as_order": ("order_key",)}
+
+
+def row_key(table: str, place: int) -> Column:
+    """A part of a row's key as text; site codes are compared as stored, other texts normalised."""
+    columns = DELETE_KEYS[table]
+    if place >= len(columns):
+        return F.lit("")
+    column = columns[place]
+    return F.col(column).cast("string") if column in ("sub_id", "site_code") else norm_key(column)
+
+
+def delete_outcomes(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Each request with its key (``k0``, ``k1``) and ``outcome``, as if applied in the order of ``change_no``.
+
+    A product can go only after the last of its orders, so its requests are
+    compared with the change that deletes that order.
     """
-    def norm(df: DataFrame, cols: list[str]) -> DataFrame:
-        return df.select(*[(norm_key(c) if dict(df.dtypes)[c] == "string" else F.col(c)).alias(f"_k{i}")
-                           for i, c in enumerate(cols)])
-
-    kcols = [f"_k{i}" for i in range(len(keys))]
-    wanted = norm(keys_df, keys).distinct()
-    present = norm(table, keys).distinct().withColumn("_present", F.lit(True))
-    outcome = wanted.join(present, kcols, "left")
-    if refuse_if is not None:
-        refs = norm(refuse_if, refuse_keys or keys).distinct().withColumn("_refs", F.lit(True))
-        outcome = outcome.join(refs, kcols, "left")
-    else:
-        outcome = outcome.withColumn("_refs", F.lit(None).cast("boolean"))
-    outcome = outcome.withColumn("outcome", F.when(F.col("_present").isNull(), F.lit("not found"))
-                                 .when(F.col("_refs"), F.lit("refused")).otherwise(F.lit("deleted")))
-    gone = outcome.filter(F.col("outcome") == "deleted").select(*kcols)
-    probe = table.select("*", *[(norm_key(c) if dict(table.dtypes)[c] == "string" else F.col(c)).alias(f"_k{i}")
-                                for i, c in enumerate(keys)])
-    new = probe.join(gone, kcols, "left_anti").select(*table.columns)
-    report = outcome.select(*[F.col(f"_k{i}").alias(c) for i, c in enumerate(keys)], "outcome")
-    return new, report
+    def requested(place: int) -> Column:
+        out = F.lit(None).cast("string")
+        for table in DELETE_KEYS:
+            out = F.when(F.col("table_name") == table, row_key(table, place)).otherwise(out)
+        return out.alias(f"k{place}")
+
+    asked = requests.select("change_no", "table_name", requested(0), requested(1))
+    stored = None
+    for name, table in tables.items():
+        keys = table.select(F.lit(name).alias("table_name"), row_key(name, 0).alias("k0"), row_key(name, 1).alias("k1"))
+        stored = keys if stored is None else stored.unionByName(keys)
+    stored = stored.distinct().withColumn("_stored", F.lit(True))
+    gone = asked.filter(F.col("table_name") == "as_order").groupBy(F.col("k0").alias("_order")).agg(F.min("change_no").alias("_gone"))
+    orders = tables["as_order"].join(gone, norm_key("order_key") == F.col("_order"), "left")
+    held = (orders.groupBy(norm_key("pn").alias("k0")).agg(F.max(F.coalesce("_gone", F.lit(2**63 - 1))).alias("_held"))
+            .withColumn("table_name", F.lit("product_master")))
+    known = asked.join(stored, ["table_name", "k0", "k1"], "left").join(held, ["table_name", "k0"], "left")
+    free = F.col("_stored") & (F.col("change_no") > F.coalesce("_held", F.lit(-(2**63) + 1)))
+    first = F.min(F.when(free, F.col("change_no"))).over(Window.partitionBy("table_name", "k0", "k1"))
+    outcome = (F.when(F.col("_stored").isNull(), "not found").when(~free, "refused")
+               .when(F.col("change_no") == first, "deleted").otherwise("not found"))
+    return known.withColumn("outcome", outcome).select("change_no", "table_name", "k0", "k1", "outcome")

@@ -2,103 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bomwise.functions import is_blank, norm_key
+from bomwise.operators import changes as C
+from bomwise.operators.orders import checked_overrides, override_orders
+from bomwise.operators.purchases import assign_ids
+from bomwise.plans import settings
 from bomwise.session import scratch_dir
 from bomwise.sources import read_stored
 from bomwise.sources.sinks import write_table
 
-# Key columns of the tables that take deletes.
-DELETE_KEYS = {"product_master": ("pn",), "bom_master": ("parent_pn", "child_pkid"), "substitute_master": ("sub_id",),
-               "plant_site": ("site_code",), "as_order": ("order_key",)}
-
 
 def _changes(spark: SparkSession, tables_dir: str, action: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/planner_change.parquet").filter(F.col("action") == action)
 
 
-def edit_bom_quantities(bom: DataFrame, edits: DataFrame) -> DataFrame:
-    """Stored BOM lines with the last accepted quantity of each pair; a quantity must be finite and above zero."""
-    usable = F.col("bom_qty").isNotNull() & (F.col("bom_qty") > 0) & (F.col("bom_qty") < float("inf"))
-    last = (edits.filter(usable).groupBy(norm_key("parent_pn").alias("_p"), norm_key("child_pkid").alias("_c"))
-            .agg(F.max_by("bom_qty", "change_no").alias("_qty")))
-    joined = bom.join(last, (norm_key("parent_pn") == F.col("_p")) & (norm_key("child_pkid") == F.col("_c")), "left")
-    return joined.select("parent_pn", "child_pkid", F.coalesce("_qty", "bom_qty").alias("bom_qty"), "created_at")
-
-
 def bom_quantity_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The BOM table with the planners' quantities."""
     edits = _changes(spark, tables_dir, "update").filter(F.col("table_name") == "bom_master")
-    return edit_bom_quantities(read_stored(spark, tables_dir, "bom_master"), edits)
-
-
-SUBSTITUTE_FIELDS = ("child_pkid", "child_pkid_name", "substitute_pkid", "substitute_pkid_name", "description")
-
-
-def edit_substitutes(substitutes: DataFrame, edits: DataFrame) -> DataFrame:
-    """Stored substitutes with all fields of their last accepted edit, emptied ones included."""
-    last = (edits.filter(~is_blank("child_pkid") & ~is_blank("substitute_pkid")).groupBy("sub_id")
-            .agg(F.max_by(F.struct(*SUBSTITUTE_FIELDS), "change_no").alias("_e")))
-    edit = F.col("_e")
-    fields = [F.when(edit.isNotNull(), edit[c]).otherwise(F.col(c)).alias(c) for c in SUBSTITUTE_FIELDS]
-    return substitutes.join(last, "sub_id", "left").select("sub_id", *fields, "reg_date")
+    return C.edit_bom_quantities(read_stored(spark, tables_dir, "bom_master"), edits)
 
 
 def substitute_edit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The substitute table with the planners' edits."""
     edits = _changes(spark, tables_dir, "update").filter(F.col("table_name") == "substitute_master")
-    return edit_substitutes(read_stored(spark, tables_dir, "substitute_master"), edits)
-
-
-def _key(table: str, place: int) -> Column:
-    """A part of a row's key as text; site codes are compared as stored, other texts normalised."""
-    columns = DELETE_KEYS[table]
-    if place >= len(columns):
-        return F.lit("")
-    column = columns[place]
-    return F.col(column).cast("string") if column in ("sub_id", "site_code") else norm_key(column)
-
-
-def delete_outcomes(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Each request with its key (``k0``, ``k1``) and ``outcome``, as if applied in the order of ``change_no``.
-
-    A product can go only after the last of its orders, so its requests are
-    compared with the change that deletes that order.
-    """
-    def requested(place: int) -> Column:
-        out = F.lit(None).cast("string")
-        for table in DELETE_KEYS:
-            out = F.when(F.col("table_name") == table, _key(table, place)).otherwise(out)
-        return out.alias(f"k{place}")
-
-    asked = requests.select("change_no", "table_name", requested(0), requested(1))
-    stored = None
-    for name, table in tables.items():
-        keys = table.select(F.lit(name).alias("table_name"), _key(name, 0).alias("k0"), _key(name, 1).alias("k1"))
-        stored = keys if stored is None else stored.unionByName(keys)
-    stored = stored.distinct().withColumn("_stored", F.lit(True))
-    gone = asked.filter(F.col("table_name") == "as_order").groupBy(F.col("k0").alias("_order")).agg(F.min("change_no").alias("_gone"))
-    orders = tables["as_order"].join(gone, norm_key("order_key") == F.col("_order"), "left")
-    held = (orders.groupBy(norm_key("pn").alias("k0")).agg(F.max(F.coalesce("_gone", F.lit(2**63 - 1))).alias("_held"))
-            .withColumn("table_name", F.lit("product_master")))
-    known = asked.join(stored, ["table_name", "k0", "k1"], "left").join(held, ["table_name", "k0"], "left")
-    free = F.col("_stored") & (F.col("change_no") > F.coalesce("_held", F.lit(-(2**63) + 1)))
-    first = F.min(F.when(free, F.col("change_no"))).over(Window.partitionBy("table_name", "k0", "k1"))
-    outcome = (F.when(F.col("_stored").isNull(), "not found").when(~free, "refused")
-               .when(F.col("change_no") == first, "deleted").otherwise("not found"))
-    return known.withColumn("outcome", outcome).select("change_no", "table_name", "k0", "k1", "outcome")
+    return C.edit_substitutes(read_stored(spark, tables_dir, "substitute_master"), edits)
+
+
+def order_status_override(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE, out_dir: str | None = None) -> DataFrame:
+    """The order table with the planners' deliveries and statuses; entries that can't be used are written with their reason."""
+    checked = checked_overrides(_changes(spark, tables_dir, "update").filter(F.col("table_name") == "as_order"))
+    refused = checked.filter(F.col("reason").isNotNull()).select("change_no", "order_key", "reason")
+    write_table(refused, f"{out_dir or scratch_dir(spark, 'order-overrides')}/refused")
+    return override_orders(read_stored(spark, tables_dir, "as_order"), checked.filter(F.col("reason").isNull()), as_of)
+
+
+def master_insert_changes(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE, out_dir: str | None = None) -> DataFrame:
+    """Apply the planners' inserts, write the four enlarged tables, and report the outcome of every entry."""
+    out = out_dir or scratch_dir(spark, "inserts")
+    stored = {name: read_stored(spark, tables_dir, name) for name in ("product_master", "bom_master", "substitute_master", "as_order")}
+    inserts = _changes(spark, tables_dir, "insert")
+
+    def entries(name: str) -> DataFrame:
+        return inserts.filter(F.col("table_name") == name)
+
+    def written(name: str, checked: DataFrame) -> DataFrame:
+        return spark.read.parquet(write_table(checked, f"{out}/entries/{name}"))
+
+    products = stored["product_master"]
+    new = {"product_master": written("product_master", C.insert_products(entries("product_master"), products,
+                                                                        read_stored(spark, tables_dir, "plant_site"), as_of))}
+    by_then = (products, new["product_master"])
+    new["bom_master"] = written("bom_master", C.insert_bom_lines(entries("bom_master"), stored["bom_master"], *by_then, as_of))
+    new["as_order"] = written("as_order", C.insert_orders(entries("as_order"), stored["as_order"], *by_then))
+    new["substitute_master"] = written("substitute_master", C.insert_substitutes(entries("substitute_master"), stored["substitute_master"], as_of))
+    for name, checked in new.items():
+        rows = checked.filter(F.col("outcome") == C.INSERTED)
+        if name == "substitute_master":
+            rows = assign_ids(rows, stored[name], "sub_id", ["change_no"], "sub_id")
+        write_table(stored[name].unionByName(rows.select(*stored[name].columns)), f"{out}/{name}")
+    others = inserts.filter(~F.coalesce(F.col("table_name").isin(*new), F.lit(False)))
+    report = others.select("change_no", "table_name", F.lit("unknown table").alias("outcome"))
+    return reduce(DataFrame.unionByName, [checked.select("change_no", F.lit(name).alias("table_name"), "outcome") for name, checked in new.items()], report)
 
 
 def master_delete_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the planners' deletes, write the five tables without the deleted rows, and report every request."""
-    tables = {name: read_stored(spark, tables_dir, name) for name in DELETE_KEYS}
+    tables = {name: read_stored(spark, tables_dir, name) for name in C.DELETE_KEYS}
     out = out_dir or scratch_dir(spark, "deletes")
-    write_table(delete_outcomes(_changes(spark, tables_dir, "delete"), tables), f"{out}/requests")
+    write_table(C.delete_outcomes(_changes(spark, tables_dir, "delete"), tables), f"{out}/requests")
     requests = spark.read.parquet(f"{out}/requests")
     deleted = requests.filter(F.col("outcome") == "deleted")
     for name, table in tables.items():
         keys = deleted.filter(F.col("table_name") == name).select("k0", "k1")
-        write_table(table.join(keys, (_key(name, 0) == F.col("k0")) & (_key(name, 1) == F.col("k1")), "left_anti"), f"{out}/{name}")
+        write_table(table.join(keys, (C.row_key(name, 0) == F.col("k0")) & (C.row_key(name, 1) == F.col("k1")), "left_anti"), f"{out}/{name}")
     return requests.select("change_no", "table_name", "outcome")

@@ -3,35 +3,38 @@
 Upload files come from planners' desktops: UTF-8 (often with a byte-order
 mark) or the Korean Windows code page. Each file is first scanned as raw
 text lines; a file whose every line is valid UTF-8 is read as UTF-8, any
-other as CP949 (Java's ``MS949``). Only one flag per file reaches the
-driver.
-
-Line numbers: a file may be split across several tasks, and splits of one
-file are not read in file order. Each row carries its split's byte offset
-(``_metadata.file_block_start``) and an id that grows within the split, so
-``(offset, id)`` orders a file's rows; per-split counts (one row per split)
-turn that into 1-based data line numbers.
+other as CP949 (Java's ``MS949``). The same scan finds files with a line
+break inside a quoted cell: a line of theirs has an odd number of quote marks.
+Such a file is read by one task; all others may be split. Only these two flags
+per file reach the driver.
+
+Line numbers count records, however many lines one spans. A file may be split
+across several tasks, and splits of one file are not read in file order. Each
+row carries its split's byte offset (``_metadata.file_block_start``) and an id
+that grows within the split, so ``(offset, id)`` orders a file's rows; per-split
+counts (one row per split) turn that into 1-based data line numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bomwise.session import checkpoint_dir
-from bomwise.sources.sinks import BYTE_ORDER_MARK
+from bomwise.sources.sinks import BYTE_ORDER_MARK, CSV_FORM
 
 FALLBACK_ENCODING = "MS949"
 
 
-def file_encodings(spark: SparkSession, paths: Sequence[str], fallback: str = FALLBACK_ENCODING) -> dict[str, str]:
-    """File path -> ``UTF-8`` when the whole file decodes as UTF-8, else ``fallback``."""
+def file_forms(spark: SparkSession, paths: Sequence[str], fallback: str = FALLBACK_ENCODING) -> dict[str, tuple[str, bool]]:
+    """File path -> its encoding (``UTF-8`` when the whole file decodes as such, else ``fallback``) and whether cells span lines."""
     text = spark.read.text(list(paths))
-    flags = (text.select(F.col("_metadata.file_path").alias("path"), (~F.is_valid_utf8("value")).alias("bad"))
-             .groupBy("path").agg(F.bool_or("bad").alias("bad")).collect())
-    return {r.path: (fallback if r.bad else "UTF-8") for r in flags}
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    flags = (text.select(F.col("_metadata.file_path").alias("path"), (~F.is_valid_utf8("value")).alias("bad"), (quotes % 2 == 1).alias("open"))
+             .groupBy("path").agg(F.bool_or("bad").alias("bad"), F.bool_or("open").alias("open")).collect())
+    return {r.path: (fallback if r.bad else "UTF-8", r.open) for r in flags}
 
 
 def with_line_numbers(df: DataFrame, file_col: str = "file_path") -> DataFrame:
@@ -65,16 +68,17 @@ def read_uploads(spark: SparkSession, paths: Sequence[str], fallback: str = FALL
     dropped); files with different columns are unioned by name.
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    encodings = file_encodings(spark, paths, fallback)
     out = None
     groups: dict[tuple, list[str]] = {}
-    for path, encoding in encodings.items():
+
+    def reader(encoding: str, spans_lines: bool) -> DataFrameReader:
+        return spark.read.options(**CSV_FORM).option("encoding", encoding).option("multiLine", spans_lines)
+
+    for path, form in file_forms(spark, paths, fallback).items():
         # Spark takes the column names of one file for all it reads together.
-        header = spark.read.option("header", True).option("encoding", encoding).option("escape", '"').csv(path).columns
-        groups.setdefault((encoding, *header), []).append(path)
-    for (encoding, *_), files in sorted(groups.items()):
-        raw = (spark.read.option("header", True).option("encoding", encoding).option("escape", '"')
-               .option("inferSchema", False).csv(files))
+        groups.setdefault((*form, *reader(*form).csv(path).columns), []).append(path)
+    for (encoding, spans_lines, *_), files in sorted(groups.items()):
+        raw = reader(encoding, spans_lines).csv(files)
         cells = [c for c in raw.columns]
         tagged = raw.select(*[F.col(f"`{c}`") for c in cells], F.col("_metadata.file_path").alias("file_path"),
                             F.col("_metadata.file_block_start").alias("_split"))

@@ -72,15 +72,17 @@ def labelled(df: DataFrame, labels: Mapping[str, str], byte_order_mark: bool = F
     return renamed
 
 
-# The CSV writer trims values unless told not to.
-KEEP_SPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The common form of CSV: quote marks inside a cell are doubled, and outer white space belongs to the cell.
+# An empty cell stands for both NULL and ''.
+CSV_FORM = {"header": "true", "encoding": "UTF-8", "escape": '"', "emptyValue": "",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(df: DataFrame, path: str, labels: Mapping[str, str] | None = None,
                byte_order_mark: bool = False) -> str:
     """Export a listing or report as headed UTF-8 CSV files under ``path``."""
     (labelled(df, labels or {}, byte_order_mark).write.mode("errorifexists")
-     .option("header", True).option("encoding", "UTF-8").options(**KEEP_SPACE).csv(path))
+     .options(**CSV_FORM).csv(path))
     return path
 
 
@@ -91,21 +93,20 @@ def export_chunks(df: DataFrame, path: str, rows: int = 500) -> DataFrame:
     the files themselves.
     """
     trimmed = df.toDF(*[c.strip() for c in df.columns])
-    (trimmed.write.mode("errorifexists").option("header", True)
-     .option("maxRecordsPerFile", rows).options(**KEEP_SPACE).csv(path))
+    trimmed.write.mode("errorifexists").option("maxRecordsPerFile", rows).options(**CSV_FORM).csv(path)
     return file_row_counts(df.sparkSession, path, trimmed.schema)
 
 
 def file_row_counts(spark: SparkSession, path: str, schema) -> DataFrame:
     """Data rows per CSV file under ``path`` (header lines excluded)."""
-    back = spark.read.option("header", True).schema(schema).csv(path)
+    back = spark.read.options(**CSV_FORM).option("multiLine", True).schema(schema).csv(path)
     return (back.select(F.input_file_name().alias("path"))
             .groupBy("path").agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read back an export written by :func:`export_csv`, dropping a BOM from the first header."""
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    reader = spark.read.options(**CSV_FORM).option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     back = reader.csv(path)

@@ -17,7 +17,7 @@ def test_order_overrides_set_status_and_completion(spark, table):
     orders = table("as_order", [("A", "P1", 10, 2, D(2024, 11, 1), "N", "OPEN", None),
                                 ("B", "P1", 10, 0, D(2024, 11, 1), "Y", "URGENT", None),
                                 ("C", "P1", 10, 10, D(2024, 11, 1), "N", "CLOSED", D(2024, 11, 5))])
-    changes = spark.createDataFrame([("A", 10, "CLOSED", 1), ("B", None, "OPEN", 1), ("B", 3, "CANCELLED", 2),
+    changes = spark.createDataFrame([("A", 10, "CLOSED", 1), ("B", None, "OPEN", 1), ("B", 3, "CANCELLED", 2), ("B", None, None, 3), ("a", 7, None, 0),
                                      ("Z", 1, "CLOSED", 1)],
                                     "order_key string, delivered_qty bigint, order_status string, change_no int")
     got = {r.order_key: (r.delivered_qty, r.order_status, r.completion_date)

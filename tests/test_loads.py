@@ -173,26 +173,6 @@ def test_substitute_exact_duplicates_treat_null_as_empty(table):
     assert [(r.sub_id, r.first_sub_id) for r in L.exact_duplicates(subs).collect()] == [(2, 1)]
 
 
-def test_apply_updates_changes_known_keys_only(spark, table):
-    from bomwise.operators.changes import apply_updates
-    bom = table("bom_master", [("P1", "M1", 1.0, None), ("P1", "M2", 2.0, None)])
-    changes = spark.createDataFrame([(" p1", "m1", 0.5, 1), ("P1", "M1", 0.25, 2), ("P9", "M1", 9.0, 1)],
-                                    "parent_pn string, child_pkid string, bom_qty double, change_no int")
-    got = {(r.parent_pn, r.child_pkid): r.bom_qty
-           for r in apply_updates(bom, changes, ["parent_pn", "child_pkid"], ["bom_qty"]).collect()}
-    assert got == {("P1", "M1"): 0.25, ("P1", "M2"): 2.0}
-
-
-def test_apply_deletes_refuses_products_with_orders(spark, table):
-    from bomwise.operators.changes import apply_deletes
-    products = table("product_master", [("P1", "A", None, "C", "S", None), ("P2", "B", None, "C", "S", None)])
-    orders = table("as_order", [("O1", "p1", 1, 0, D(2024, 12, 1), None, "CLOSED", None)])
-    keys = spark.createDataFrame([("P1",), ("P2",), ("P3",)], "pn string")
-    new, report = apply_deletes(products, keys, ["pn"], orders, ["pn"])
-    assert [r.pn for r in new.collect()] == ["P1"]
-    assert {r.pn: r.outcome for r in report.collect()} == {"P1": "refused", "P2": "deleted", "P3": "not found"}
-
-
 def test_global_rank_is_dense_and_follows_the_order(spark):
     from bomwise.functions import with_global_rank
     # Many small partitions and tied first keys; the second key breaks ties.

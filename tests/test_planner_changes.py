@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from bomwise.operators.changes import insert_orders
+from bomwise.operators.changes import (delete_outcomes, edit_bom_quantities, edit_substitutes, insert_bom_lines, insert_orders, insert_products,
+                                       insert_substitutes)
 from bomwise.operators.loads import load_products, load_substitutes
+from bomwise.operators.orders import checked_overrides
 from bomwise.operators.purchases import patch_purchase_orders
-from bomwise.plans.change_jobs import delete_outcomes, edit_bom_quantities, edit_substitutes
+from bomwise.plans import change_jobs
 from bomwise.sources.sinks import export_csv, read_csv_export
 
 D = dt.date(2024, 12, 17)
@@ -51,13 +54,67 @@ def test_deletes_apply_in_order(spark, table):
                      9: "deleted", 10: "not found", 11: "not found", 12: "deleted", 13: "not found"}
 
 
-def test_repeated_new_order_key_is_inserted_once(spark, table):
-    orders, products = table("as_order", []), table("product_master", [("P1", "N", None, "C", "A", None)])
-    rows = spark.createDataFrame([("f", 1, "K1", "P1", 1, 0, D, "N"), ("f", 2, "k1", "P1", 2, 0, D, "N")],
-                                 "file_name string, line_no long, order_key string, pn string, order_qty long, delivered_qty long, order_date date, urgent_flag string")
-    new, rejected = insert_orders(orders, rows, products)
-    assert [r.order_qty for r in new.collect()] == [1]
-    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(2, "repeated key")]
+CHANGES = ("change_no long, table_name string, pn string, part_name string, car_type string, customer string, plant_site string, parent_pn string, "
+           "child_pkid string, bom_qty double, substitute_pkid string, child_pkid_name string, substitute_pkid_name string, description string, "
+           "order_key string, order_qty long, delivered_qty long, order_date date, urgent boolean")
+
+
+@pytest.fixture(scope="module")
+def entries(spark):
+    """Made-up entries of a planner, given as (change_no, {column: value})."""
+    names = [column.split()[0] for column in CHANGES.split(", ")]
+
+    def make(*rows):
+        return spark.createDataFrame([tuple({"change_no": number, **row}.get(name) for name in names) for number, row in rows], CHANGES)
+    return make
+
+
+def _found(checked):
+    return {r.change_no: r.outcome for r in checked.collect()}
+
+
+def test_inserts_depend_on_earlier_ones(entries, table):
+    stored = table("product_master", [("p1 ", "N", None, "C", "A", None)])
+    product = {"part_name": "pad", "customer": "c", "plant_site": "a"}
+    new = insert_products(entries((2, {"pn": "P2", **product}), (3, {"pn": " p2", **product}), (4, {"pn": "P1", **product}), (5, {"pn": "P3"}),
+                                  (6, {"pn": "P4", **product, "plant_site": "X"})), stored, table("plant_site", [("A", None, None, None)]), D)
+    assert _found(new) == {2: "inserted", 3: "already stored", 4: "already stored", 5: "missing value", 6: "unknown site"}
+
+    line = {"parent_pn": "p2", "child_pkid": "m1", "bom_qty": 0.5}
+    bom = insert_bom_lines(entries((1, line), (3, line), (4, line), (5, {**line, "bom_qty": 0.0}), (6, {**line, "bom_qty": float("nan")}),
+                                   (7, {**line, "bom_qty": None}), (8, {**line, "parent_pn": "P1"}), (9, {**line, "parent_pn": "P4"})),
+                           table("bom_master", [("P1", "M1 ", 1.0, None)]), stored, new, D)
+    assert _found(bom) == {1: "unknown product", 3: "inserted", 4: "already stored", 5: "bad quantity", 6: "bad quantity", 7: "missing value",
+                           8: "already stored", 9: "unknown product"}
+
+    order = {"order_key": "k1", "pn": "P2", "order_qty": 3, "order_date": D}
+    orders = insert_orders(entries((1, order), (3, {**order, "urgent": True}), (4, order), (5, {**order, "order_qty": 0}), (6, {**order, "order_date": None})),
+                           table("as_order", []), stored, new)
+    assert _found(orders) == {1: "unknown product", 3: "inserted", 4: "already stored", 5: "bad quantity", 6: "missing value"}
+    kept = orders.filter("change_no = 3").first()
+    assert (kept.order_key, kept.delivered_qty, kept.urgent_flag, kept.order_status) == ("K1", 0, "Y", "URGENT")
+
+
+def test_substitute_inserts_refuse_equal_rows(entries, table):
+    stored = table("substitute_master", [(7, "M1", None, "S1", None, "washer", None)])
+    pair = {"child_pkid": "m1", "substitute_pkid": "s1"}
+    found = insert_substitutes(entries((1, {**pair, "description": "washer"}), (2, pair), (3, {**pair, "description": ""}), (4, {"child_pkid": "M1"})), stored, D)
+    assert _found(found) == {1: "already stored", 2: "inserted", 3: "already stored", 4: "missing value"}
+
+
+def test_insert_job_writes_the_enlarged_tables(spark, small_dir, tmp_path):
+    found = change_jobs.master_insert_changes(spark, small_dir, out_dir=str(tmp_path / "out")).collect()
+    assert len({r.change_no for r in found}) == len(found) == spark.read.parquet(f"{small_dir}/planner_change.parquet").filter("action = 'insert'").count()
+    for name in ("product_master", "bom_master", "substitute_master", "as_order"):
+        added = sum(r.table_name == name and r.outcome == "inserted" for r in found)
+        assert spark.read.parquet(str(tmp_path / "out" / name)).count() == spark.read.parquet(f"{small_dir}/{name}.parquet").count() + added > added > 0
+
+
+def test_unusable_overrides_are_refused(spark):
+    rows = [(1, "a", 1, " closed"), (2, "A", -1, None), (3, "A", None, "done"), (4, "A", None, " "), (5, None, 1, "OPEN"), (6, "A", 0, None)]
+    checked = checked_overrides(spark.createDataFrame(rows, "change_no long, order_key string, delivered_qty long, order_status string"))
+    assert {r.change_no: (r.reason, r.order_status) for r in checked.collect()} == {
+        1: (None, "CLOSED"), 2: ("bad quantity", None), 3: ("unknown status", "DONE"), 4: ("missing value", None), 5: ("missing value", "OPEN"), 6: (None, None)}
 
 
 def test_unreadable_date_keeps_the_stored_one(spark, table):

@@ -1,17 +1,12 @@
-"""Sinks (Parquet versions, CSV exports, chunked CSV) and insert change sets."""
+"""Sinks (Parquet versions, CSV exports, chunked CSV)."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
-from bomwise.operators.changes import insert_rows
 from bomwise.sources.sinks import (BYTE_ORDER_MARK, append_rows, current_version, export_chunks, export_csv,
                                    read_csv_export, read_current, replace_table, write_table)
 
-AS_OF = dt.date(2024, 12, 17)
-
 
 def test_append_and_replace_tables(spark, tmp_path):
     path = str(tmp_path / "t")
@@ -46,34 +41,6 @@ def test_chunked_export_keeps_every_row_in_files_of_at_most_500(spark, tmp_path)
     assert sorted(int(r.key) for r in back.collect()) == list(range(1234))
 
 
-def test_insert_change_sets_check_and_append(spark, table):
-    sites = table("plant_site", [("A", None, None, None)])
-    products = table("product_master", [("P1", "MOUNT", None, "C", "A", None)])
-    product_rows = table("product_upload", [("c.csv", 1, "P2", "pad", "c", "a", None),
-                                            ("c.csv", 2, "P1", "dup", "c", "a", None)])
-    new_products, rejected = insert_rows("product", products, product_rows, AS_OF, sites=sites)
-    assert sorted(r.pn for r in new_products.collect()) == ["P1", "P2"]
-    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(2, "already stored")]
-
-    bom = table("bom_master", [("P1", "M1", 1.0, None)])
-    bom_rows = table("bom_upload", [("b.csv", 1, "P2", "M2", "0.5"), ("b.csv", 2, "P9", "M2", "1")])
-    new_bom, rejected = insert_rows("bom", bom, bom_rows, AS_OF, products=new_products)
-    assert sorted((r.parent_pn, r.child_pkid, r.bom_qty) for r in new_bom.collect()) == [("P1", "M1", 1.0),
-                                                                                       ("P2", "M2", 0.5)]
-    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(2, "unknown parent")]
-
-    subs = table("substitute_master", [(7, "M1", None, "S1", None, "washer", None)])
-    sub_rows = spark.createDataFrame(
-        [("s.csv", 1, "m1", None, "s1", None, "washer"), ("s.csv", 2, "M2", None, "S3", None, None),
-         ("s.csv", 3, "M2", None, "S3", None, None)],
-        "file_name string, line_no bigint, child_pkid string, child_pkid_name string, substitute_pkid string, "
-        "substitute_pkid_name string, description string")
-    new_subs, rejected = insert_rows("substitute", subs, sub_rows, AS_OF)
-    ids = sorted(r.sub_id for r in new_subs.collect())
-    assert len(ids) == 3 and ids[0] == 7 and all(i > 7 for i in ids[1:])
-    assert [(r.line_no, r.reason) for r in rejected.collect()] == [(1, "exact duplicate")]
-
-
 def test_command_line_lists_the_planning_jobs():
     from bomwise.__main__ import jobs
     names = set(jobs())
