@@ -36,7 +36,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def product_upload_load(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE,
                         out_dir: str | None = None) -> DataFrame:
-    """Check the product file; quarantine rejects; write the enlarged product table; return new products."""
+    """Check the product file; write rejects, the enlarged product table and both counts; return new products."""
     products = _t(spark, tables_dir, "product_master")
     sites = _t(spark, tables_dir, "plant_site")
     registered = len(sites.select("site_code").limit(1).collect()) > 0
@@ -44,9 +44,12 @@ def product_upload_load(spark: SparkSession, tables_dir: str, as_of: dt.date = s
                                          sites_registered=registered)
     out = out_dir or scratch_dir(spark, "product-load")
     new_rows = write_table(accepted, f"{out}/accepted")
-    write_table(rejected, f"{out}/rejected")
-    write_table(products.unionByName(spark.read.parquet(new_rows)), f"{out}/product_master")
-    return spark.read.parquet(new_rows)
+    bad_lines = write_table(rejected, f"{out}/rejected")
+    new = spark.read.parquet(new_rows)
+    write_table(products.unionByName(new), f"{out}/product_master")
+    counts = new.agg(F.count("pn").alias("accepted")).join(spark.read.parquet(bad_lines).agg(F.count("reason").alias("rejected")))
+    write_table(counts, f"{out}/counts")
+    return new
 
 
 def bom_upload_load(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE,
@@ -250,21 +253,22 @@ def daily_planning_run(spark: SparkSession, tables_dir: str, as_of: dt.date = se
 
 def substitute_upload_load(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE,
                            out_dir: str | None = None) -> DataFrame:
-    """Check the substitute files and write the new rows with ids; return every line with its reason, NULL if accepted."""
+    """Check the substitute files and write the table enlarged by the new rows; return every line with its reason, NULL if accepted."""
     stored = _t(spark, tables_dir, "substitute_master")
     accepted, rejected = L.load_substitutes(spark.read.parquet(f"{tables_dir}/substitute_upload.parquet"), stored, as_of)
     out = out_dir or scratch_dir(spark, "substitute-load")
     new_rows = write_table(assign_ids(accepted, stored, "sub_id", ["file_name", "line_no"], "sub_id"), f"{out}/accepted")
     write_table(rejected, f"{out}/rejected")
+    write_table(stored.unionByName(spark.read.parquet(new_rows).select(*stored.columns)), f"{out}/substitute_master")
     new = spark.read.parquet(new_rows).select("file_name", "line_no", F.lit(None).cast("string").alias("reason"))
     return new.unionByName(spark.read.parquet(f"{out}/rejected"))
 
 
 def site_upload_load(spark: SparkSession, tables_dir: str, as_of: dt.date = settings.RUN_DATE,
                      out_dir: str | None = None) -> DataFrame:
-    """Check the site file, write the new sites; return every line with its reason, NULL if it registers a site."""
+    """Check the site file, write the enlarged site table; return every line with its reason, NULL if it registers a site."""
     lines = spark.read.parquet(f"{tables_dir}/site_upload.parquet")
-    accepted, rejected = L.load_sites(lines, _t(spark, tables_dir, "plant_site"), as_of)
-    out = out_dir or scratch_dir(spark, "site-load")
-    write_table(accepted, f"{out}/accepted")
+    sites = _t(spark, tables_dir, "plant_site")
+    accepted, rejected = L.load_sites(lines, sites, as_of)
+    write_table(sites.unionByName(accepted), f"{out_dir or scratch_dir(spark, 'site-load')}/plant_site")
     return (lines.join(rejected, ["file_name", "line_no"], "left").select("file_name", "line_no", "site_code", "reason"))
