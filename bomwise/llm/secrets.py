@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -30,6 +30,8 @@ MIN_RANDOM = 20
 # Letters between separators, as in a/b/c, need many tokens too; random strings have longer parts.
 MIN_PART = 8
 MAX_CHARS_PER_TOKEN = 2.2
+# Long words of languages that the vocabulary hardly knows need nearly as many tokens as random letters.
+MAX_CHARS_PER_TOKEN_OF_WORDS = 1.8
 MASK = "[secret]"
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -54,8 +56,17 @@ def _encoding(path: str):
     return tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _written_like_words(run: str) -> bool:
+    """Whether all parts consist of letters in one case, but for a first capital."""
+    return all(part.isalpha() and (part.isupper() or part[1:].islower() or len(part) == 1) for part in _PART.findall(run))
+
+
 def _many_tokens(run: str, encoding, max_chars_per_token: float) -> bool:
-    return not _KNOWN.fullmatch(run) and len(run) < max_chars_per_token * len(encoding.encode_ordinary(run))
+    if _KNOWN.fullmatch(run):
+        return False
+    if _written_like_words(run):
+        run, max_chars_per_token = run.lower(), min(max_chars_per_token, MAX_CHARS_PER_TOKEN_OF_WORDS)
+    return len(run) < max_chars_per_token * len(encoding.encode_ordinary(run))
 
 
 def looks_random(run: str, encoding, max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> bool:
@@ -95,6 +106,33 @@ def secret_spans(text: str, encoding, max_chars_per_token: float = MAX_CHARS_PER
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def masked(text: str, spans: list[tuple[str, int, int]], mask: str = MASK) -> str:
+    """The text with each secret, or run of overlapping secrets, replaced by ``mask``."""
+    kept, at = [], 0
+    for _, start, end in spans:
+        if start >= at:
+            kept += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
+
+
+def _scanned(docs: DataFrame, text_col: str, field: str, ranks_path: str, max_chars_per_token: float,
+             result: Callable[[pa.Array, list[list[tuple[str, int, int]]]], pa.Array]) -> DataFrame:
+    """``docs`` with a column that ``result`` makes of the texts and their secrets; it comes last, in place of one of its name."""
+    new = StructType.fromDDL(field).fields[0]
+    kept = [k for k, name in enumerate(docs.columns) if name != new.name]
+    schema = StructType([*(docs.schema.fields[k] for k in kept), new])
+    at = docs.columns.index(text_col)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = _encoding(ranks_path)
+        for batch in by_size(batches, at):
+            spans = [secret_spans(text or "", encoding, max_chars_per_token) for text in batch.column(at).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), result(batch.column(at), spans)], schema.names)
+
+    return docs.mapInArrow(scan, schema)
+
+
 def find_secrets(docs: DataFrame, ranks_path: str, text_col: str = "text", spans_col: str = "spans",
                  max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> DataFrame:
     """All rows and columns of ``docs`` with the text's secrets as an array of (kind, start, end).
@@ -105,31 +143,20 @@ def find_secrets(docs: DataFrame, ranks_path: str, text_col: str = "text", spans
     """
     if spans_col in docs.columns:
         raise ValueError(f"{spans_col} is a column already")
-    schema = StructType([*docs.schema.fields, *StructType.fromDDL(f"`{spans_col}` array<struct<kind:string,start:long,end:long>>").fields])
-    at = docs.columns.index(text_col)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_path)
-        for batch in by_size(batches, at):
-            spans = [[dict(zip(("kind", "start", "end"), span, strict=True)) for span in secret_spans(text or "", encoding, max_chars_per_token)]
-                     for text in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, kind)], schema.names)
-
-    return docs.mapInArrow(scan, schema)
+    def listed(_: pa.Array, spans: list) -> pa.Array:
+        return pa.array([[dict(zip(("kind", "start", "end"), span, strict=True)) for span in found] for found in spans], kind)
 
+    return _scanned(docs, text_col, f"`{spans_col}` array<struct<kind:string,start:long,end:long>>", ranks_path, max_chars_per_token, listed)
 
-def mask_secrets(text: Column, spans: Column, mask: str = MASK) -> Column:
-    """The text with each secret, or run of overlapping secrets, replaced by ``mask``."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        new = F.when(span["start"] < done["at"], F.lit("")).otherwise(F.concat(between, F.lit(mask)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], new).alias("out"))
+def mask_secrets(docs: DataFrame, ranks_path: str, text_col: str = "text", max_chars_per_token: float = MAX_CHARS_PER_TOKEN) -> DataFrame:
+    """All rows and columns of ``docs``, with each secret of the text replaced by a mask; a null text stays null."""
+    def hidden(texts: pa.Array, spans: list) -> pa.Array:
+        return pa.array([masked(text, found) if found else text for text, found in zip(texts.to_pylist(), spans, strict=True)], pa.string())
 
-    masked = F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    return _scanned(docs, text_col, f"`{text_col}` string", ranks_path, max_chars_per_token, hidden).select(*(F.col(f"`{name}`") for name in docs.columns))
 
 
 def _listed(spans: Column) -> Column:
