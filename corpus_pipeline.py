@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bomwise.llm.batches import with_keys
 from bomwise.llm.packing import pack_documents
 from bomwise.llm.quality import score_quality
-from bomwise.llm.secrets import find_secrets, mask_secrets
+from bomwise.llm.secrets import mask_secrets
 from bomwise.llm.simhash import near_duplicates
 from bomwise.llm.suffixes import remove_repeats
 from bomwise.llm.tokens import vocabulary_path
@@ -53,8 +53,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret replaced by a mask."""
-    found = find_secrets(docs, vocabulary_path("byte_bpe_50k.tiktoken"), spans_col="__spans")
-    return _with_text(found.withColumn("text", mask_secrets(F.col("text"), F.col("__spans"))), docs.columns)
+    return _with_text(mask_secrets(docs, vocabulary_path("byte_bpe_50k.tiktoken")), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
