@@ -8,8 +8,9 @@ blocks, keyed by their values, and any two that link meet in some shard.
 
 A shard's fingerprints form a BK-tree, where a child hangs below its parent by
 its distance to it. A search with radius r from a node at distance d has to
-follow only edges from d - r to d + r. Trees of many shards are built and
-searched together, level by level.
+follow only edges from d - r to d + r, and none into subtrees whose nodes are
+all known to be in its own group. Trees of many shards are built and searched
+together, level by level.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from bomwise.session import scratch_dir
 SHINGLE_WORDS = 4
 SEED = 42
 MAX_BITS = 4
+# Searches that start together in a shard at first, and the visited nodes up to which more do.
+FIRST_QUERIES = 64
+VISITS = 1_000_000
 _LANES = np.uint64(0x0101010101010101)
 
 
@@ -68,53 +72,77 @@ def fingerprints(texts: list[str | None], words: int = SHINGLE_WORDS) -> np.ndar
     return out
 
 
-def tree_links(shard: np.ndarray, prints: np.ndarray, radius: int, at_once: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of all pairs in one shard within ``radius`` bits; ``shard`` numbers the shards from 0 and is sorted."""
+def _whole_groups(levels: list[tuple[np.ndarray, np.ndarray]], group: np.ndarray) -> np.ndarray:
+    """For each node, the group that its whole subtree is in, or -1; ``levels`` gives children and parents from the top."""
+    whole = group.copy()
+    for nodes, parents in reversed(levels):
+        whole[parents[whole[nodes] != group[parents]]] = -1
+    return whole
+
+
+def tree_links(shard: np.ndarray, prints: np.ndarray, radius: int, at_once: int = 100_000,
+               group: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of all pairs in one shard within ``radius`` bits; ``shard`` numbers the shards from 0 and is sorted.
+
+    The caller may keep a ``group`` for each row and merge groups in place as
+    pairs arrive. Subtrees that lie in the query's own group are then left out,
+    so a dense group costs a few searches through it instead of all its pairs.
+    """
     n = len(prints)
-    rest, group = np.arange(n), shard
+    rest, below = np.arange(n), shard
     edge_keys, edge_nodes, roots = [], [], None
     while len(rest):
-        new = np.concatenate([[True], group[1:] != group[:-1]])
+        new = np.concatenate([[True], below[1:] != below[:-1]])
         nodes = rest[new]
         if roots is None:
             roots = nodes[np.cumsum(new) - 1]
         else:
-            edge_keys.append(group[new])
+            edge_keys.append(below[new])
             edge_nodes.append(nodes)
         parent = nodes[np.cumsum(new) - 1][~new]
         rest = rest[~new]
-        group = parent * 65 + np.bitwise_count(prints[rest] ^ prints[parent])
-        order = np.argsort(group, kind="stable")
-        rest, group = rest[order], group[order]
+        below = parent * 65 + np.bitwise_count(prints[rest] ^ prints[parent])
+        order = np.argsort(below, kind="stable")
+        rest, below = rest[order], below[order]
+    levels = [(nodes, keys // 65) for nodes, keys in zip(edge_nodes, edge_keys, strict=True)]
     keys = np.concatenate([*edge_keys, np.empty(0, np.int64)])
     children = np.concatenate([*edge_nodes, np.empty(0, np.int64)])
     order = np.argsort(keys)
     keys, children = keys[order], children[order]
-    for start in range(0, n, at_once):
-        query = np.arange(start, min(start + at_once, n))
-        node = roots[query]
+    start, step = 0, at_once if group is None else min(at_once, FIRST_QUERIES)
+    while start < n:
+        query = np.arange(start, min(start + step, n))
+        start, node, visited = start + step, roots[query], 0
+        whole = None if group is None else _whole_groups(levels, group)
         while len(query):
+            if whole is not None:
+                apart = whole[node] != group[query]
+                query, node = query[apart], node[apart]
+            visited += len(query)
             distance = np.bitwise_count(prints[query] ^ prints[node]).astype(np.int64)
-            near = (distance <= radius) & (query > node)
+            near = (distance <= radius) & (query != node)
             yield query[near], node[near]
             low = np.searchsorted(keys, node * 65 + np.maximum(distance - radius, 0))
             high = np.searchsorted(keys, node * 65 + np.minimum(distance + radius, 64), side="right")
             sizes = high - low
             query = np.repeat(query, sizes)
             node = children[np.arange(len(query)) + np.repeat(low - (np.cumsum(sizes) - sizes), sizes)]
+        if group is not None:
+            # Searches through a dense group are few at a time; others are many.
+            step = min(at_once, 4 * step) if visited < VISITS else max(FIRST_QUERIES, step // 4)
 
 
-def _merged(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The first row that each of ``n`` rows reaches by the links."""
-    root = np.arange(n)
-    for a, b in links:
+def shard_groups(shard: np.ndarray, prints: np.ndarray, radius: int) -> np.ndarray:
+    """The first row that each row reaches by links within its shard."""
+    root = np.arange(len(prints))
+    for a, b in tree_links(shard, prints, radius, group=root):
         while len(a):
             a, b = root[a], root[b]
             apart = a != b
             a, b = a[apart], b[apart]
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
             while (root[root] != root).any():
-                root = root[root]
+                root[:] = root[root]
     return root
 
 
@@ -138,7 +166,7 @@ def link_fingerprints(prints: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def linked(keys: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
             shard = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]])).astype(np.int64)
-            root = _merged(len(found), tree_links(shard, found.view(np.uint64), radius))
+            root = shard_groups(shard, found.view(np.uint64), radius)
             moved = np.flatnonzero(root != np.arange(len(root)))
             return pa.RecordBatch.from_arrays([pa.array(found[moved]), pa.array(found[root[moved]])], ["a", "b"])
 
