@@ -6,11 +6,15 @@ The choice depends on the window's content alone, so equal windows have equal
 leads at equal places, while neighbouring windows mostly share theirs. Windows
 in a row with one lead make a block, and only blocks are sent over the network:
 about one for every ``(length - lead) / 2`` symbols.
+
+Blocks are compared where their leads meet. A lead that very many different
+blocks share is parted by the text around it, which equal windows share as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +26,8 @@ from bomwise.llm.batches import by_size, stored
 
 # Symbols worked on at a time, few enough for the processor's cache.
 PART = 1 << 17
-# Blocks of one lead that are compared in one task; more are cut into slices.
-SLICE = 10_000
+# Blocks of one lead that are compared in one task; more are parted by the text around the lead.
+FREQUENT = 10_000
 _STEP = np.uint64(0xD1342543DE82EF95)
 _BACK = np.uint64(pow(0xD1342543DE82EF95, -1, 1 << 64))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -32,10 +36,11 @@ _powers: dict[int, np.ndarray] = {}
 
 
 class Blocks(NamedTuple):
-    """Blocks of windows: the text's row, first window, number of windows, hash of the lead, hash of all the block holds."""
+    """Blocks of windows: the text's row, first window, the lead's distance from there, number of windows, hash of the lead, hash of all the block holds."""
 
     row: np.ndarray
     start: np.ndarray
+    offset: np.ndarray
     windows: np.ndarray
     lead: np.ndarray
     whole: np.ndarray
@@ -82,7 +87,7 @@ def _blocks(symbols: np.ndarray, bounds: np.ndarray, length: int, lead: int) ->
     windows = end - start
     whole = (sums[end - 1 + length] - sums[start]) * back[start]
     whole = _mixed(whole + _mixed(((at - start) * 4096 + windows).astype(np.uint64) * _MIX))
-    return Blocks(np.searchsorted(bounds, start, side="right") - 1, start, windows, leads[at], whole)
+    return Blocks(np.searchsorted(bounds, start, side="right") - 1, start, at - start, windows, leads[at], whole)
 
 
 def window_blocks(symbols: np.ndarray, bounds: np.ndarray, length: int, lead: int) -> Iterator[Blocks]:
@@ -151,21 +156,55 @@ def _known_copies(key: np.ndarray, place: np.ndarray, found: Blocks, within: boo
     return known
 
 
-def in_slices(blocks: DataFrame, size: int) -> DataFrame:
-    """Blocks whose ``lead`` has no more than about ``size`` of them; any two that shared a lead still share one.
+def _halves(blocks: DataFrame, width: int, length: int) -> DataFrame:
+    """Each block in two: windows with the lead less than ``width`` symbols beyond ``low``, and the others.
 
-    Blocks of a more frequent lead are cut into slices of half that size. Each
-    two slices get a new lead, so they are compared in a task of their own.
+    Windows of a half all hold the lead and the text around it up to some
+    distance on either side; the hash of that text is their new lead.
+    """
+    far = F.greatest(F.lit(0), F.least("windows", F.col("offset") - F.col("low") - width + 1))
+    part = F.explode(F.array(
+        F.struct(F.lit(0).alias("skip"), far.alias("windows"), (F.col("low") + width).alias("low")),
+        F.struct(far.alias("skip"), (F.col("windows") - far).alias("windows"), F.col("low").alias("low"))))
+    symbol = (F.length("content") / (F.col("windows") - 1 + length)).cast("int")
+    cut = blocks.withColumn("symbol", symbol).withColumn("part", part).where("part.windows > 0")
+    offset = F.col("offset") - F.col("part.skip")
+
+    def text(first, symbols):
+        return F.substring("content", first * F.col("symbol") + 1, symbols * F.col("symbol"))
+
+    core = text(F.col("offset") - F.col("part.low"), F.lit(length - width + 1))
+    return cut.select("key", (F.col("start") + F.col("part.skip")).alias("start"), offset.alias("offset"), "part.windows", "part.low",
+                      F.xxhash64("lead", "part.low", core).alias("lead"), text(F.col("part.skip"), F.col("part.windows") - 1 + length).alias("content"))
+
+
+def part_frequent(blocks: DataFrame, size: int, length: int, lead: int, within: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Blocks of which no more than ``size`` share a lead, and repeats (``key``, ``start``, ``windows``) found on the way.
+
+    Blocks of a more frequent lead are halved by the lead's place in their
+    windows, so that each half has more text in common, which becomes its lead.
+    That goes on, at most until a lead is a whole window. Of halves that are
+    equal, the first one stands for all. Work grows with the number of blocks,
+    however many share a lead.
     """
-    slices = F.ceil(2 * F.col("count") / size).cast("int")
-    frequent = blocks.groupBy("lead").count().where(F.col("count") > size).select("lead", slices.alias("slices"))
-    own = F.pmod(F.xxhash64("key", "start"), F.col("slices")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("slices") - 1), lambda other: other != F.col("own"))
-    leads = F.transform(others, lambda other: F.xxhash64("lead", F.least("own", other), F.greatest("own", other)))
-    # At most one lead for every ``size`` blocks is frequent, so contents stay where they are.
-    dealt = blocks.join(F.broadcast(frequent), "lead", "left").withColumn("own", own)
-    dealt = dealt.withColumn("new", F.explode(F.when(F.col("slices").isNull(), F.array("lead")).otherwise(leads)))
-    return dealt.select("key", "start", F.col("new").alias("lead"), "content")
+    blocks, width = blocks.withColumn("low", F.lit(0)), length - lead + 1
+    calm, repeats = [], []
+    while True:
+        frequent = stored(blocks.groupBy("lead").count().where(F.col("count") > size).select("lead"), "frequent-leads")
+        if frequent.isEmpty():
+            calm.append(blocks)
+            return reduce(DataFrame.unionByName, calm), reduce(DataFrame.unionByName, repeats) if repeats else None
+        calm.append(blocks.join(frequent, "lead", "left_anti"))
+        width = -(-width // 2)
+        halves = _halves(blocks.join(frequent, "lead"), width, length).withColumn("whole", F.xxhash64("content"))
+        own = F.struct("key", "start")
+        first = halves.groupBy("lead", "whole").agg(F.min(own).alias("first"))
+        later = own > F.col("first") if within else F.col("key") > F.col("first.key")
+        marked = halves.join(first, ["lead", "whole"]).withColumn("later", later).where(F.col("later") | (own == F.col("first")))
+        marked = marked.withColumn("content", F.when(~F.col("later"), F.col("content"))).drop("whole", "first")
+        marked = stored(marked, "parted-blocks")
+        repeats.append(marked.where("later").select("key", "start", "windows"))
+        blocks = marked.where("not later").drop("later")
 
 
 def repeated_windows(texts: DataFrame, symbols: Callable, contents_of: Callable, length: int, lead: int, within: bool,
@@ -177,7 +216,7 @@ def repeated_windows(texts: DataFrame, symbols: Callable, contents_of: Callable,
     smaller key or, if ``within``, also before in the same text. A block equal
     to an earlier one is a repeat as a whole. Where blocks share a lead and are
     not equal, ``resolve`` gets their contents and gives the repeats among them,
-    a few thousand blocks of a lead at a time.
+    at most ``FREQUENT`` blocks of a lead at a time.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, 1, 4 << 20):
@@ -185,7 +224,7 @@ def repeated_windows(texts: DataFrame, symbols: Callable, contents_of: Callable,
             if not parts:
                 continue
             found = Blocks(*map(np.concatenate, zip(*parts, strict=True)))
-            key, place = batch.column(0).to_numpy()[found.row], found.start << 16 | found.windows
+            key, place = batch.column(0).to_numpy()[found.row], found.start << 32 | found.offset << 16 | found.windows
             known = _known_copies(key, place, found, within)
             # Copies found here need no comparison; a lead of their own spreads them over all tasks.
             leads = np.where(known, _mixed(found.whole ^ _mixed((key << 20 ^ place).view(np.uint64))), found.lead)
@@ -205,19 +244,22 @@ def repeated_windows(texts: DataFrame, symbols: Callable, contents_of: Callable,
             listed = batch.column(2)
             row = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
             place, leads = (listed.flatten().field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            start, windows = place >> 16, place & 0xFFFF
+            start, offset, windows = place >> 32, place >> 16 & 0xFFFF, place & 0xFFFF
             first = bounds[row] + start
             parts = [values[a:b].tobytes() for a, b in zip(first.tolist(), (first + windows - 1 + length).tolist(), strict=True)]
             for k in range(0, len(parts), 5000):
                 cut = slice(k, k + 5000)
-                yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[row[cut]]), pa.array(start[cut]), pa.array(leads[cut]),
-                                                  pa.array(parts[cut], pa.binary())], ["key", "start", "lead", "content"])
+                columns = [batch.column(0).to_numpy()[row[cut]], start[cut], offset[cut].astype(np.int32), windows[cut].astype(np.int32), leads[cut]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(parts[cut], pa.binary())],
+                                                 ["key", "start", "offset", "windows", "lead", "content"])
 
     details = marked.where("not copy").groupBy("key").agg(F.collect_list(F.struct("place", "lead")).alias("blocks"))
     details = texts.select("key", "text").join(details, "key").select("key", "text", "blocks")
-    details = stored(details.mapInArrow(contents, "key long, start long, lead long, content binary"), "block-contents")
-    copies = marked.where("copy").select("key", F.shiftright("place", 16).alias("start"), F.col("place").bitwiseAND(0xFFFF).alias("windows"))
-    return copies.unionByName(resolve(in_slices(details, SLICE)))
+    details = stored(details.mapInArrow(contents, "key long, start long, offset int, windows int, lead long, content binary"), "block-contents")
+    copies = marked.where("copy").select("key", F.shiftright("place", 32).alias("start"), F.col("place").bitwiseAND(0xFFFF).alias("windows"))
+    blocks, parted = part_frequent(details, FREQUENT, length, lead, within)
+    found = copies.unionByName(resolve(blocks))
+    return found if parted is None else found.unionByName(parted)
 
 
 def covered(bounds: np.ndarray, spans: pa.ListArray, length: int) -> np.ndarray:
