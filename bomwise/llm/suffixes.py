@@ -2,12 +2,12 @@
 
 Every 100-byte string that starts earlier in the corpus is removed. Blocks of
 text that could hold such strings (see :mod:`bomwise.llm.repeats`) go to
-buckets by their leading bytes: Spark samples splitters and range-partitions
-them. Each bucket sorts the suffixes that start in its blocks by multikey
-quicksort, eight bytes at a time, where only suffixes that still tie go on to
-the next bytes. Those that tie over the whole length are equal, and all but the
-earliest are repeats. Range partitions never part equal leading bytes, so equal
-strings can't lie on two sides of a boundary.
+buckets by the hash of a 32-byte string that equal windows share: Spark samples
+splitters and range-partitions the hashes. Each bucket sorts the suffixes that
+start in its blocks by multikey quicksort, eight bytes at a time, where only
+suffixes that still tie go on to the next bytes. Those that tie over the whole
+length are equal, and all but the earliest are repeats. Range partitions never
+part equal hashes, so equal strings can't lie on two sides of a boundary.
 """
 
 from __future__ import annotations
