@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bomwise.functions import norm_key
@@ -21,6 +21,7 @@ from bomwise.session import checkpoint_dir
 
 ORDER_KEY = ["order_key", "plant_site"]
 RANK = ["order_date", "urgency", "order_key"]
+NEEDS_A_TASK = 1_000_000
 
 
 def ranked_orders(allocated: DataFrame, bom: DataFrame) -> DataFrame:
@@ -38,22 +39,57 @@ def ranked_orders(allocated: DataFrame, bom: DataFrame) -> DataFrame:
             .select(*ORDER_KEY, "pn", "net_qty", "_rank.*", "has_bom", "to_build").checkpoint(eager=True))
 
 
-def contested_needs(orders: DataFrame, bom: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Needs of every order for components whose stock at the site doesn't cover all orders.
+def contested_components(orders: DataFrame, bom: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per product and site with orders to build: its ``components`` whose stock there doesn't cover all orders.
 
-    Adds ``stock`` and ``earlier``, the needs of all orders ranked before this one.
+    ``_parts`` says over how many tasks the product's orders are spread, so that none makes many more than
+    ``NEEDS_A_TASK`` needs, however many orders ask for one product.
     """
-    lines = bom.groupBy(F.col("parent_pn").alias("pn"), "child_pkid").agg(F.sum("bom_qty").alias("bom_qty"))
-    built = orders.select("*", F.inline("to_build").alias("_pn", "_qty"))
-    need = F.coalesce((F.col("_qty") * F.col("bom_qty")).cast(DEC38), F.lit(0).cast(DEC38))
-    per_product = built.groupBy(F.col("_pn").alias("pn"), "plant_site").agg(F.sum("_qty").alias("_qty"))
+    lines = bom.groupBy(F.col("parent_pn").alias("_pn"), "child_pkid").agg(F.sum("bom_qty").alias("bom_qty"))
+    per_product = (orders.select("plant_site", F.inline("to_build").alias("_pn", "_qty"))
+                   .groupBy("_pn", "plant_site").agg(F.sum("_qty").alias("_qty"), F.count(F.lit(1)).alias("_orders")))
+    site_lines = per_product.join(lines, "_pn")
     stock = snapshot.select(F.col("pkid").alias("child_pkid"), "plant_site", F.col("pkid_qty").alias("stock"))
-    contested = (per_product.join(lines, "pn").groupBy("child_pkid", "plant_site").agg(F.sum(F.greatest(need, F.lit(0))).alias("_all"))
+    contested = (site_lines.groupBy("child_pkid", "plant_site").agg(F.sum(F.greatest(_need(), F.lit(0))).alias("_all"))
                  .join(stock, ["child_pkid", "plant_site"], "left").withColumn("stock", F.coalesce("stock", F.lit(0)))
                  .filter(F.col("_all") > F.col("stock")).drop("_all"))
-    site_lines = lines.join(contested, "child_pkid").withColumnsRenamed({"pn": "_pn"})
-    needs = (built.join(site_lines, ["_pn", "plant_site"])
-             .groupBy("child_pkid", *ORDER_KEY, "order_date", "urgency", "stock").agg(F.sum(need).cast(DEC38).alias("need")))
+    checkpoint_dir(orders.sparkSession)
+    return (site_lines.join(contested, ["child_pkid", "plant_site"]).groupBy("_pn", "plant_site")
+            .agg(F.collect_list(F.struct("child_pkid", "bom_qty", "stock")).alias("components"), F.first("_orders").alias("_orders"))
+            .withColumn("_needs", F.col("_orders") * F.size("components"))
+            .withColumn("_parts", F.ceil(F.col("_needs") / NEEDS_A_TASK).cast("int")).checkpoint(eager=True))
+
+
+def _need() -> Column:
+    return F.coalesce((F.col("_qty") * F.col("bom_qty")).cast(DEC38), F.lit(0).cast(DEC38))
+
+
+def order_needs(orders: DataFrame, components: DataFrame) -> DataFrame:
+    """One row per product of an order and contested component of it, made in tasks of about equal size."""
+    tasks = (components.agg(F.sum("_needs")).first()[0] or 0) // NEEDS_A_TASK + orders.sparkSession.sparkContext.defaultParallelism
+    # At most one row for each NEEDS_A_TASK needs, so this list is short.
+    crowded = components.filter("_parts > 1").select("_pn", "plant_site", "_parts")
+    key = ["_pn", "plant_site", "_part"]
+    built = (orders.select(*ORDER_KEY, "order_date", "urgency", F.inline("to_build").alias("_pn", "_qty"))
+             .join(F.broadcast(crowded), ["_pn", "plant_site"], "left")
+             .withColumn("_part", F.pmod(F.xxhash64("order_key"), F.coalesce("_parts", F.lit(1))).cast("int")).drop("_parts"))
+    copies = components.select("_pn", "plant_site", "components", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    return (built.repartition(tasks, *key).join(copies.repartition(tasks, *key), key)
+            .select(*ORDER_KEY, "order_date", "urgency", "_qty", F.inline("components"))
+            .select("child_pkid", *ORDER_KEY, "order_date", "urgency", "stock", _need().alias("need")))
+
+
+def contested_needs(orders: DataFrame, bom: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Needs of every order for components whose stock at the site doesn't cover all orders.
+
+    Adds ``stock`` and ``earlier``, the needs of all orders ranked before this one.
+    """
+    components = contested_components(orders, bom, snapshot)
+    # Only an order of several products can need a component more than once; the others have nothing to add up.
+    several = F.size("to_build") > 1
+    summed = (order_needs(orders.filter(several), components)
+              .groupBy("child_pkid", *ORDER_KEY, "order_date", "urgency", "stock").agg(F.sum("need").cast(DEC38).alias("need")))
+    needs = order_needs(orders.filter(~several), components).unionByName(summed)
     return running_total_before(needs, ["plant_site", "child_pkid"], RANK, "need", "earlier")
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from bomwise.operators import promises as P
 from bomwise.operators import shortage as S
@@ -78,6 +79,19 @@ def test_promises_and_ready_dates_equal_plain_loop(spark, seed):
     assert {(r.order_key, r.plant_site): (r.ready_date, r.unmet_components) for r in found} == dates
 
 
+def test_orders_of_one_product_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "NEEDS_A_TASK", 500)
+    allocated = spark.createDataFrame([(f"K{i:04d}", "A", "P0", D0, 1, 1) for i in range(2000)], ALLOCATED)
+    lines = spark.createDataFrame([("P0", f"C{c}", Decimal(1)) for c in range(2)], BOM)
+    orders = P.ranked_orders(allocated, lines)
+    stock = spark.createDataFrame([("C0", "A", 10), ("C1", "A", 5000)], STOCK)
+    needs = P.order_needs(orders, P.contested_components(orders, lines, stock))
+    made = [r["count"] for r in needs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 2000 and max(made) <= 1500
+    missing = P.missing_components(P.contested_needs(orders, lines, stock))
+    assert {r.order_key for r in missing.collect()} == {f"K{i:04d}" for i in range(10, 2000)}
+
+
 def test_no_orders(spark):
     lines = spark.createDataFrame([], BOM)
     ranked = P.ranked_orders(spark.createDataFrame([], ALLOCATED), lines)
