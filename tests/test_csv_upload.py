@@ -53,3 +53,14 @@ def test_cells_survive_export(spark, tmp_path):
     (part,) = (tmp_path / "out.csv").glob("part-*.csv")
     with part.open(encoding="utf-8", newline="") as file:
         assert [(k, cell or None) for k, cell in list(csv.reader(file))[1:]] == wanted
+
+
+def test_parts_of_one_upload_are_numbered_through(spark, tmp_path):
+    # A made-up upload in three parts, of which only the last shows that it is CP949.
+    rows = [(i, f"K{i:02d}", "똠 호스" if i == 30 else "bolt") for i in range(1, 31)]
+    lines = spark.createDataFrame(rows, "n int, KEY string, NAME string").repartitionByRange(3, "n").sortWithinPartitions("n")
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    lines.write.option("header", True).option("encoding", "MS949").csv(str(tmp_path / "large.csv"))
+    assert len(list((tmp_path / "large.csv").glob("part-*.csv"))) == 3
+    found = read_uploads(spark, [str(tmp_path / "large.csv")]).collect()
+    assert sorted((r.line_no, r.KEY, r.NAME) for r in found) == rows and {r.file_name for r in found} == {"large.csv"}
