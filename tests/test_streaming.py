@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bomwise.plans.order_jobs import replay_extracts
 from bomwise.schemas import UPLOADS
+from bomwise.sources import history as H
 from bomwise.streaming.uploads import land_upload, reconcile_order_stream, upsert_stock_stream
 
 D = dt.date
@@ -59,5 +60,13 @@ def test_stock_stream_is_idempotent_across_restarts(spark, table, tmp_path):
     assert sorted(again.collect()) == sorted(final.collect())
 
 
+def test_several_tasks_write_the_stock_of_one_date(spark, table, tmp_path):
+    rows = table("inventory_master", [(f"M{i:03d}", "VARDA", D(2024, 12, 23), i) for i in range(400)])
+    assert H.write_dates(rows.repartition(4), str(tmp_path / "history")) == [D(2024, 12, 23)]
+    assert len(list((tmp_path / "history").glob("snapshot_date=2024-12-23/version=*/part-*.parquet"))) == 4
+    found = H.read(spark, str(tmp_path / "history"), rows.limit(0))
+    assert sorted(found.collect()) == sorted(rows.select(*H.COLUMNS).collect())
+
+
 def test_upload_schema_has_line_keys():
     assert UPLOADS["order_upload"].fieldNames()[:2] == ["file_name", "line_no"]
