@@ -92,6 +92,11 @@ def test_orders_of_one_product_spread_over_tasks(spark, monkeypatch):
     assert {r.order_key for r in missing.collect()} == {f"K{i:04d}" for i in range(10, 2000)}
 
 
+def test_ready_dates_of_spread_products_equal_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(P, "NEEDS_A_TASK", 40)
+    test_promises_and_ready_dates_equal_plain_loop(spark, 3)
+
+
 def test_no_orders(spark):
     lines = spark.createDataFrame([], BOM)
     ranked = P.ranked_orders(spark.createDataFrame([], ALLOCATED), lines)
