@@ -64,9 +64,14 @@ def _need() -> Column:
     return F.coalesce((F.col("_qty") * F.col("bom_qty")).cast(DEC38), F.lit(0).cast(DEC38))
 
 
+def _tasks(needs: DataFrame, count: Column) -> int:
+    """Over how many tasks to spread so many needs, so that none gets many more than ``NEEDS_A_TASK``."""
+    return (needs.agg(count).first()[0] or 0) // NEEDS_A_TASK + needs.sparkSession.sparkContext.defaultParallelism
+
+
 def order_needs(orders: DataFrame, components: DataFrame) -> DataFrame:
     """One row per product of an order and contested component of it, made in tasks of about equal size."""
-    tasks = (components.agg(F.sum("_needs")).first()[0] or 0) // NEEDS_A_TASK + orders.sparkSession.sparkContext.defaultParallelism
+    tasks = _tasks(components, F.sum("_needs"))
     # At most one row for each NEEDS_A_TASK needs, so this list is short.
     crowded = components.filter("_parts > 1").select("_pn", "plant_site", "_parts")
     key = ["_pn", "plant_site", "_part"]
@@ -90,7 +95,7 @@ def contested_needs(orders: DataFrame, bom: DataFrame, snapshot: DataFrame) -> D
     summed = (order_needs(orders.filter(several), components)
               .groupBy("child_pkid", *ORDER_KEY, "order_date", "urgency", "stock").agg(F.sum("need").cast(DEC38).alias("need")))
     needs = order_needs(orders.filter(~several), components).unionByName(summed)
-    return running_total_before(needs, ["plant_site", "child_pkid"], RANK, "need", "earlier")
+    return running_total_before(needs, ["plant_site", "child_pkid"], RANK, "need", "earlier", _tasks(components, F.sum("_needs")))
 
 
 def missing_components(needs: DataFrame) -> DataFrame:
@@ -125,13 +130,17 @@ def ready_dates(orders: DataFrame, missing: DataFrame, supply: DataFrame) -> Dat
     as it and all needs before it ask for. As amounts due only grow, that is the
     earliest day among all amounts at or above what is asked.
     """
-    queued = running_total_before(missing, ["child_pkid"], [*RANK, "plant_site"], "uncovered", "_before")
+    checkpoint_dir(missing.sparkSession)
+    # Cutting into ranges reads the needs twice, so they are worked out before.
+    missing = missing.select("child_pkid", *ORDER_KEY, "order_date", "urgency", "uncovered").checkpoint(eager=True)
+    tasks = _tasks(missing, F.count(F.lit(1)))
+    queued = running_total_before(missing, ["child_pkid"], [*RANK, "plant_site"], "uncovered", "_before", tasks)
     asked = queued.select("child_pkid", *ORDER_KEY, (-(F.col("_before") + F.col("uncovered"))).cast(DEC38).alias("_down"),
                           F.lit(None).cast("date").alias("eta"))
     due = supply.select("child_pkid", F.lit("").alias("order_key"), F.lit("").alias("plant_site"), (-F.col("due")).cast(DEC38).alias("_down"), "eta")
     # From the largest amount down; of equal amounts, what is due comes first, as it serves what is asked.
     both = asked.unionByName(due).withColumn("_asked", F.col("eta").isNull())
-    met = fold_before(both, ["child_pkid"], ["_down", "_asked", *ORDER_KEY], "eta", "met_on", F.min, F.least).filter("_asked")
+    met = fold_before(both, ["child_pkid"], ["_down", "_asked", *ORDER_KEY], "eta", "met_on", F.min, F.least, tasks).filter("_asked")
     per_order = met.groupBy(*ORDER_KEY).agg(F.max("met_on").alias("_last"), F.count_if(F.col("met_on").isNull()).alias("unmet_components"))
     return (orders.join(per_order, ORDER_KEY)
             .select(*ORDER_KEY, "pn", F.when(F.col("unmet_components") == 0, F.col("_last")).alias("ready_date"), "unmet_components"))

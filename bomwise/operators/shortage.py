@@ -145,31 +145,38 @@ def _urgency_rank(flag: Column) -> Column:
 
 
 def fold_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str,
-                fold: Callable, join: Callable) -> DataFrame:
+                fold: Callable, join: Callable, ranges: int | None = None) -> DataFrame:
     """``out`` = ``fold`` of ``value`` over the rows before this one in its group, in ``order``.
 
     Rows are range-partitioned by group and order, so a group of any size
     spreads over as many tasks as it fills. Each range is folded on its own;
     ``join`` then adds what the group's earlier ranges give (one row per group
     and range). A reliable checkpoint pins the ranges for both steps.
+
+    Adaptive execution chooses the ranges by their compressed bytes. Many alike
+    rows take few of those, but much memory when they are sorted; callers that
+    know about how many rows there are give the number of ``ranges`` instead.
     """
     checkpoint_dir(df.sparkSession)
-    ranged = df.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    cut = df.repartitionByRange(ranges, *group, *order) if ranges else df.repartitionByRange(*group, *order)
+    ranged = cut.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     own = ["_range", *group]
     prior_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy(*own).agg(fold(value).alias("_total"))
                .select(*own, fold("_total").over(prior_ranges).alias("_before_range")))
     prior_rows = Window.partitionBy(*own).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    inside = ranged.withColumn("_before_row", fold(value).over(prior_rows))
+    dealt = ranged.repartition(ranges, *own) if ranges else ranged
+    inside = dealt.withColumn("_before_row", fold(value).over(prior_rows))
     return (inside.join(offsets, own)
             .withColumn(out, join(F.col("_before_range"), F.col("_before_row")).cast(df.schema[value].dataType))
             .drop("_range", "_before_range", "_before_row"))
 
 
-def running_total_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+def running_total_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, out: str,
+                         ranges: int | None = None) -> DataFrame:
     """``out`` = sum of ``value`` over the rows before this one in its group, 0 for the first."""
     return fold_before(df, group, order, value, out, F.sum,
-                       lambda ranges, rows: F.coalesce(ranges, F.lit(0)) + F.coalesce(rows, F.lit(0)))
+                       lambda earlier, rows: F.coalesce(earlier, F.lit(0)) + F.coalesce(rows, F.lit(0)), ranges)
 
 
 def allocate_fifo(demand: DataFrame, as_totals: DataFrame) -> DataFrame:

@@ -92,6 +92,16 @@ def test_orders_of_one_product_spread_over_tasks(spark, monkeypatch):
     assert {r.order_key for r in missing.collect()} == {f"K{i:04d}" for i in range(10, 2000)}
 
 
+def test_needs_for_one_component_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "NEEDS_A_TASK", 500)
+    allocated = spark.createDataFrame([(f"K{i:04d}", "A", "P0", D0, 1, 1) for i in range(4000)], ALLOCATED)
+    lines = spark.createDataFrame([("P0", "C0", Decimal(1))], BOM)
+    needs = P.contested_needs(P.ranked_orders(allocated, lines), lines, spark.createDataFrame([("C0", "A", 10)], STOCK))
+    held = [r["count"] for r in needs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 4000 and max(held) <= 2000
+    assert needs.where("earlier <> CAST(substr(order_key, 2) AS INT)").count() == 0
+
+
 def test_ready_dates_of_spread_products_equal_plain_loop(spark, monkeypatch):
     monkeypatch.setattr(P, "NEEDS_A_TASK", 40)
     test_promises_and_ready_dates_equal_plain_loop(spark, 3)
