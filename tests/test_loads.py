@@ -11,6 +11,7 @@ from bomwise.operators import loads as L
 from bomwise.operators import purchases as P
 from bomwise.operators import stock as ST
 from bomwise.operators.validate import MissingColumnsError, conform_columns
+from bomwise.plans import upload_jobs
 
 D = dt.date
 AS_OF = D(2024, 12, 17)
@@ -203,3 +204,20 @@ def test_purchase_coverage_splits_shortage_into_covered_and_uncovered(spark, tab
     assert got == {"M1": (50, 2, Decimal("50"), Decimal("50"), D(2024, 12, 10), 30),
                    "M2": (9, 1, Decimal("5"), Decimal("0"), None, 0),
                    "M3": (0, 0, Decimal("0"), Decimal("7"), None, 0)}
+
+
+def test_upsert_reads_the_stored_dates_once(spark, table, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(pkid):
+        read.add(1)
+        return pkid
+
+    day = dt.date(2024, 12, 23)
+    stored = table("inventory_master", [(f"M{i}", "A", day, i) for i in range(20)])
+    stored = stored.withColumn("pkid", counted.asNondeterministic()("pkid"))
+    path = upload_jobs.upsert_history(spark, str(tmp_path / "history"), table("inventory_master", [("M3", "A", day, 99), ("M20", "A", day, 20)]), stored)
+    assert read.value == 20
+    now = {r.pkid: r.pkid_qty for r in upload_jobs.read_history(spark, path, stored).collect()}
+    assert now == {**{f"M{i}": i for i in range(21)}, "M3": 99}
