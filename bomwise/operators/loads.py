@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bomwise.functions import blank_to_null, is_blank, norm_key, parse_decimal6
 from bomwise.operators.validate import any_blank, first_failure, known_keys, missing_columns, repeated_keys
+from bomwise.sources.sinks import written
 
 ALREADY_STORED = "already stored"
 REPEATED_KEY = "repeated key"
@@ -32,6 +33,8 @@ def with_repeats(checked: DataFrame, keys: list[str], keep: str) -> DataFrame:
 
 
 def _split(checked: DataFrame, accepted_cols: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected lines; the checked lines are written once, so that the checks don't run for each."""
+    checked = written(checked, "checked-lines")
     accepted = checked.filter(F.col("reason").isNull()).select(*accepted_cols)
     rejected = checked.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
     return accepted, rejected

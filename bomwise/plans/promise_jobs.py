@@ -11,6 +11,7 @@ from bomwise.operators import shortage as S
 from bomwise.operators import stock_plans as SP
 from bomwise.operators.planning import ShortageRun, plan_shortage
 from bomwise.plans import settings
+from bomwise.plans.concurrency import run_side_by_side
 from bomwise.plans.upload_jobs import load_day
 from bomwise.session import scratch_dir
 from bomwise.sources import read_stored
@@ -66,7 +67,8 @@ def shortage_change_report(spark: SparkSession, tables_dir: str, as_of: dt.date
                            file_name: str = settings.ORDER_FILE, out_dir: str | None = None) -> DataFrame:
     """Shortages that the day's uploads made, ended or changed, and whether demand or stock moved."""
     before = _run(spark, tables_dir)
-    tables = load_day(spark, tables_dir, out_dir or scratch_dir(spark, "day-load"), as_of, file_name)
+    out = out_dir or scratch_dir(spark, "day-load")
+    _, tables = run_side_by_side([lambda: before.summary, lambda: load_day(spark, tables_dir, out, as_of, file_name)])
     after = plan_shortage(tables["as_order"], tables["product_master"], read_stored(spark, tables_dir, "as_inventory_master"),
                           tables["bom_master"], tables["inventory_master"], statuses=settings.STATUSES)
 

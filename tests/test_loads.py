@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from bomwise.functions import lenient_quantity, norm_key, parse_decimal6, strict_date, strip_ws
 from bomwise.operators import loads as L
 from bomwise.operators import purchases as P
 from bomwise.operators import stock as ST
@@ -221,3 +222,21 @@ def test_upsert_reads_the_stored_dates_once(spark, table, tmp_path):
     assert read.value == 20
     now = {r.pkid: r.pkid_qty for r in upload_jobs.read_history(spark, path, stored).collect()}
     assert now == {**{f"M{i}": i for i in range(21)}, "M3": 99}
+
+
+def test_file_lines_are_checked_once_for_both_outcomes(table):
+    products = table("product_master", [("P1", "MOUNT", None, "C", "A", None)])
+    lines = table("bom_upload", [("f", 1, "p1 ", "M1", "2"), ("f", 2, "P9", "M1", "2")])
+    accepted, rejected = L.load_bom(lines, table("bom_master", []), products, AS_OF)
+    assert accepted.inputFiles() and set(accepted.inputFiles()) == set(rejected.inputFiles())
+    assert [r.parent_pn for r in accepted.collect()] == ["P1"] and [r.reason for r in rejected.collect()] == ["unknown parent"]
+
+
+def test_clean_and_unclean_cells_read_alike(spark):
+    cells = ["AB-1", "ab-1", "a b", "`x{", "\u00df", "12", "-1.5", "2024-02-29", "2023-02-29"]
+    outer = ["", " ", "\n", "\u00a0", "\u3000\t"]
+    df = spark.createDataFrame([(c, a + c + b) for c in cells for a in outer for b in outer], "plain string, cell string")
+    for read in (norm_key, strip_ws, lenient_quantity, parse_decimal6, strict_date):
+        assert df.filter(~read("cell").eqNullSafe(read("plain"))).count() == 0
+    assert {r[0]: r[1] for r in df.select("plain", norm_key("cell")).collect()} == {c: c.upper() for c in cells}
+    assert {str(r[0]) for r in df.select(strict_date("cell")).collect()} == {"None", "2024-02-29"}
